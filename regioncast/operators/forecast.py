@@ -102,8 +102,9 @@ def latest_row(stats: DataFrame) -> DataFrame:
     A top-1 (TakeOrderedAndProject): each partition keeps its best row, so nothing
     is sorted globally.
     """
+    columns = [c for c in stats.columns if c != "obs_date"]
     dated = with_obs_date(stats).where(F.col("obs_date").isNotNull())
-    return dated.orderBy(F.col("obs_date").desc(), F.col("date").desc()).limit(1).drop("obs_date")
+    return dated.orderBy(F.col("obs_date").desc(), F.col("date").desc()).limit(1).select(*columns)
 
 
 # ---- stored model documents -------------------------------------------------

@@ -22,18 +22,29 @@ def select_metrics(stats: DataFrame, metrics: list[str] = FORECAST_METRICS) -> D
 
 
 def with_obs_date(stats: DataFrame) -> DataFrame:
-    """Add ``obs_date``: the calendar date of the date text, null when not a date."""
+    """Add ``obs_date``: the calendar date of the date text, null when not a date.
+
+    Stats read from the table store already carry ``obs_date`` as their partition
+    column (derived by the same rule); it is kept, so date filters prune folders.
+    """
+    if "obs_date" in stats.columns:
+        return stats
     return stats.withColumn("obs_date", parse_date(F.col("date")))
 
 
+def _with_dates(stats: DataFrame, *columns: str) -> DataFrame:
+    keep = [*columns, "obs_date"] if "obs_date" in stats.columns else list(columns)
+    return with_obs_date(stats.select(*keep))
+
+
 def parse_dates(stats: DataFrame) -> DataFrame:
     """date text, region_id and its parsed obs_date, one row per stats row."""
-    return with_obs_date(stats).select("date", "region_id", "obs_date")
+    return _with_dates(stats, "date", "region_id").select("date", "region_id", "obs_date")
 
 
 def date_bounds(stats: DataFrame) -> DataFrame:
     """One row: the earliest and latest valid date over the whole table."""
-    dated = with_obs_date(stats.select("date"))
+    dated = _with_dates(stats, "date")
     return dated.agg(F.min("obs_date").alias("min_date"), F.max("obs_date").alias("max_date"))
 
 
@@ -55,7 +66,7 @@ def last_day_value(stats: DataFrame) -> Column:
 
 def day_index(stats: DataFrame) -> DataFrame:
     """region_id, obs_date and time_passed: days since the table's earliest date."""
-    dated = with_obs_date(stats.select("region_id", "date"))
+    dated = _with_dates(stats, "region_id", "date")
     return dated.select(
         "region_id",
         "obs_date",
@@ -70,7 +81,7 @@ def trailing_window(
 
     Rows with an invalid date are left out; repeats and same-day revisions stay.
     """
-    dated = with_obs_date(stats.select("date", "region_id", *metrics))
+    dated = _with_dates(stats, "date", "region_id", *metrics)
     cutoff = F.date_sub(_bound(stats, "max_date"), days - 1)
     return dated.where(F.col("obs_date") >= cutoff).select(
         "date",

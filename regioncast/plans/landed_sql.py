@@ -207,3 +207,9 @@ LATEST_ROW_CANDIDATES = f"""WITH {STATS_CTE}
 SELECT * EXCLUDE (obs_date) FROM dated
 WHERE obs_date = (SELECT max_date FROM bounds)
   AND date = (SELECT max(date) FROM dated WHERE obs_date = (SELECT max_date FROM bounds))"""
+
+BOOTSTRAP_COUNTS = f"""SELECT 'regions' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({REGION_POPULATION})
+UNION ALL SELECT 'stats', CAST(count(*) AS BIGINT) FROM bulletin_history
+UNION ALL SELECT 'age', CAST(count(*) AS BIGINT) FROM area_population"""
+
+DAILY_UPDATE = _clean_select("bulletin_latest")
