@@ -62,14 +62,17 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REGION_SUMMARY_SQL = """
-SELECT s.region_id,
-       count(*) AS stats_rows,
-       max(s.date) AS last_date_text,
-       max(s.total_cases) AS max_total_cases,
-       (SELECT max(r.population) FROM regions r WHERE r.region_id = s.region_id) AS population
-FROM stats s
-WHERE s.region_id >= :min_region
-GROUP BY s.region_id
+WITH per_region AS (
+  SELECT region_id, count(*) AS stats_rows, max(date) AS last_date_text, max(total_cases) AS max_total_cases
+  FROM stats
+  WHERE region_id >= :min_region
+  GROUP BY region_id
+),
+population AS (
+  SELECT region_id, max(population) AS population FROM regions GROUP BY region_id
+)
+SELECT p.region_id, p.stats_rows, p.last_date_text, p.max_total_cases, r.population
+FROM per_region p LEFT JOIN population r ON p.region_id = r.region_id
 """
 
 
