@@ -8,7 +8,7 @@ regular expressions and casts that run inside the JVM, never evaluated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
@@ -66,18 +66,50 @@ def typed_field(token: Column, spark_type: str) -> Column:
     raise ValueError(f"unsupported field type {spark_type!r}")
 
 
-def decode_struct(value: Column, schema: StructType) -> tuple[Column, list[Column]]:
-    """(valid, typed columns) of a list literal decoded by position into ``schema``."""
+_TOKEN_PATTERNS = {
+    "string": f"(?:{FIELD_PATTERN})",
+    "bigint": r"[+-]?[0-9]++",
+    "double": r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
+}
+
+
+def row_pattern(schema: StructType) -> str:
+    """One regular expression accepting exactly the list literals that decode into ``schema``."""
+    sep = r"\s*+,\s*+"
+    fields = sep.join(_TOKEN_PATTERNS[_type_name(f.dataType)] for f in schema.fields)
+    return rf"^\[\s*+{fields}\s*+\]$"
+
+
+def row_valid(value: Column, schema: StructType) -> Column:
+    """True when a list literal decodes into ``schema``: one regex, plus a range check
+    on integers long enough to overflow a bigint."""
+    shaped = value.rlike(row_pattern(schema))
+    in_range = F.when(value.rlike(r"[0-9]{19}"), _typed_not_null(value, schema)).otherwise(F.lit(True))
+    return F.coalesce(shaped & in_range, F.lit(False))
+
+
+def _typed_not_null(value: Column, schema: StructType) -> Column:
     tokens = list_fields(value)
+    ok = F.lit(True)
+    for i, f in enumerate(schema.fields):
+        ok = ok & typed_field(F.get(tokens, i), _type_name(f.dataType)).isNotNull()
+    return ok
+
+
+def decode_columns(df: DataFrame, value: str, schema: StructType, keep: list[str]) -> DataFrame:
+    """``keep`` columns, ``valid`` and the typed ``schema`` columns (null when invalid).
+
+    The field tokens are extracted once per row in an inner projection and the
+    typed columns read them from there.
+    """
+    tokenized = df.select(
+        *keep, row_valid(F.col(value), schema).alias("valid"), list_fields(F.col(value)).alias("_tokens")
+    )
     typed = [
-        typed_field(F.get(tokens, i), _type_name(f.dataType)).alias(f.name)
+        F.when(F.col("valid"), typed_field(F.get(F.col("_tokens"), i), _type_name(f.dataType))).alias(f.name)
         for i, f in enumerate(schema.fields)
     ]
-    valid = tokens.isNotNull() & (F.size(tokens) == len(schema.fields))
-    for c in typed:
-        valid = valid & c.isNotNull()
-    valid = F.coalesce(valid, F.lit(False))
-    return valid, [F.when(valid, c).alias(f.name) for c, f in zip(typed, schema.fields)]
+    return tokenized.select(*keep, "valid", *typed)
 
 
 def _type_name(dtype) -> str:

@@ -39,7 +39,7 @@ def _per_key(key: Column, by_table: dict[str, Column]) -> Column:
 
 def row_validity(key: Column, value: Column) -> Column:
     """True when a row message's value decodes into the table its key names."""
-    valid = _per_key(key, {t: literals.decode_struct(value, s)[0] for t, s in TABLE_SCHEMAS.items()})
+    valid = _per_key(key, {t: literals.row_valid(value, s) for t, s in TABLE_SCHEMAS.items()})
     return F.coalesce(valid, F.lit(False))
 
 
@@ -54,22 +54,15 @@ def classify(messages: DataFrame) -> DataFrame:
 
 def decode_rows(messages: DataFrame, table: str = "stats") -> DataFrame:
     """Row messages of one table decoded into typed columns, with a validity flag."""
-    schema = TABLE_SCHEMAS[table]
     rows = distinct_messages(messages).where(F.col("msg_key") == table)
-    valid, cols = literals.decode_struct(F.col("msg_value"), schema)
-    return rows.select("topic_partition", "log_offset", valid.alias("valid"), *cols)
+    return literals.decode_columns(rows, "msg_value", TABLE_SCHEMAS[table], ["topic_partition", "log_offset"])
 
 
 def decoded_table_rows(messages: DataFrame, table: str, extra: list[str] = ()) -> DataFrame:
     """Only the valid rows of one table, typed, keeping the ``extra`` message columns."""
-    schema = TABLE_SCHEMAS[table]
-    valid, cols = literals.decode_struct(F.col("msg_value"), schema)
-    return (
-        messages.where(F.col("msg_key") == table)
-        .select(*extra, valid.alias("_valid"), *cols)
-        .where(F.col("_valid"))
-        .drop("_valid")
-    )
+    rows = messages.where(F.col("msg_key") == table)
+    decoded = literals.decode_columns(rows, "msg_value", TABLE_SCHEMAS[table], list(extra))
+    return decoded.where(F.col("valid")).drop("valid")
 
 
 def header_schemas(messages: DataFrame) -> DataFrame:

@@ -15,8 +15,7 @@ from tests.conftest import data_root
 
 
 def _decode_all(df, schema):
-    valid, cols = literals.decode_struct(F.col("msg_value"), schema)
-    return df.select(valid.alias("valid"), *cols)
+    return literals.decode_columns(df, "msg_value", schema, [])
 
 
 def test_encode_decode_round_trip_on_odd_text(spark):
