@@ -150,6 +150,8 @@ class MessageIngest:
 
     def _new_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
         msgs = protocol.distinct_messages(batch.select(*MESSAGE_SCHEMA.fieldNames()))
+        if not self._exists(self._path("staged")):
+            return msgs
         ranges = self._offset_ranges(msgs)
         if not ranges:
             return msgs
@@ -170,33 +172,55 @@ class MessageIngest:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._write_batch(self._new_messages(batch, batch_id), "staged", batch_id)
         new = self._read_batches("staged", MESSAGE_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
-        self._write_batch(loads.load_parts(new), "load_parts", batch_id)
-        self._write_batch(protocol.rejects(new), "rejects", batch_id)
-
+        # Decoding checks run once per message; summaries and rejects share them.
+        classified = protocol.classify(new).persist()
+        try:
+            self._write_batch(loads.load_parts(classified, classified=True), "load_parts", batch_id)
+            self._write_batch(protocol.rejects(classified, classified=True), "rejects", batch_id)
+        finally:
+            classified.unpersist()
+
+        # Load status has one row per load; it is reused below, so keep it in memory.
         before = self.status(upto=batch_id - 1).where(F.col("applied")).select(*loads.LOAD_KEYS)
-        after = self.status(upto=batch_id)
-        newly = after.where(F.col("applied")).select(*loads.LOAD_KEYS).join(before, loads.LOAD_KEYS, "left_anti")
-        if newly.isEmpty():
-            return
-        staged = self.staged().join(newly, loads.LOAD_KEYS, "left_semi")
-        for table in TABLE_SCHEMAS:
-            rows = protocol.decoded_table_rows(staged, table, extra=loads.LOAD_KEYS)
-            if table == "stats":
-                rows = rows.withColumn("obs_date", parse_date(F.col("date")))
-            (
-                rows.select(*self._stored_schema(table).fieldNames())
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*loads.LOAD_KEYS)
-                .parquet(self._path("tables", table))
-            )
-        runs = loads.retrain_runs(after).join(
+        after = self.status(upto=batch_id).persist()
+        newly = (
+            after.where(F.col("applied")).select(*loads.LOAD_KEYS).join(before, loads.LOAD_KEYS, "left_anti").persist()
+        )
+        try:
+            if not newly.isEmpty():
+                self._store_loads(newly)
+                self._retrain(after, newly)
+        finally:
+            newly.unpersist()
+            after.unpersist()
+
+    def _store_loads(self, newly: DataFrame) -> None:
+        """Write the valid rows of newly applied loads under (topic_partition, load_id)."""
+        staged = self.staged().join(newly, loads.LOAD_KEYS, "left_semi").persist()
+        try:
+            for table in TABLE_SCHEMAS:
+                rows = protocol.decoded_table_rows(staged, table, extra=loads.LOAD_KEYS)
+                if table == "stats":
+                    rows = rows.withColumn("obs_date", parse_date(F.col("date")))
+                (
+                    rows.select(*self._stored_schema(table).fieldNames())
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy(*loads.LOAD_KEYS)
+                    .parquet(self._path("tables", table))
+                )
+        finally:
+            staged.unpersist()
+
+    def _retrain(self, status: DataFrame, newly: DataFrame) -> None:
+        """Fit the runs of newly applied compute loads, after their rows are stored."""
+        runs = loads.retrain_runs(status).join(
             newly.withColumnRenamed("load_id", "run_id"), ["topic_partition", "run_id"], "left_semi"
         )
         if runs.isEmpty():
             return
         stats_rows = self.stored_rows("stats").drop("obs_date")
-        models = loads.run_models(stats_rows, after, runs)
+        models = loads.run_models(stats_rows, status, runs)
         (
             models.select(*[c for c in MODEL_SCHEMA.fieldNames() if c != "run_id"], "topic_partition", "run_id")
             .write.mode("overwrite")
@@ -218,6 +242,10 @@ class MessageIngest:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         source = reader.parquet(stream_path(self.spark, topic_path))
+        return self.run_source(source, available_now, processing_time)
+
+    def run_source(self, source: DataFrame, available_now: bool = True, processing_time: str | None = None):
+        """Consume any streaming DataFrame with the topic columns, e.g. a Kafka topic."""
         writer = source.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", self._path("_progress")
         )

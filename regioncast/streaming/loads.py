@@ -35,9 +35,13 @@ PART_COLUMNS = [
 ]
 
 
-def load_parts(messages: DataFrame) -> DataFrame:
-    """Per-load summary of a set of (distinct) messages; merge summaries with :func:`merge_parts`."""
-    m = classify(messages.where(F.col("load_id").isNotNull()))
+def load_parts(messages: DataFrame, classified: bool = False) -> DataFrame:
+    """Per-load summary of a set of (distinct) messages; merge summaries with :func:`merge_parts`.
+
+    ``classified`` says the messages already carry ``is_row`` and ``valid``.
+    """
+    with_load = messages.where(F.col("load_id").isNotNull())
+    m = with_load if classified else classify(with_load)
     key = F.col("msg_key")
     header = literals.parse_header(F.col("msg_value"))
     return m.groupBy(*LOAD_KEYS).agg(

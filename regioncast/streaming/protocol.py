@@ -103,9 +103,9 @@ def route_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def rejects(messages: DataFrame) -> DataFrame:
+def rejects(messages: DataFrame, classified: bool = False) -> DataFrame:
     """Messages that cannot be stored, with a reason: ``null_key`` or ``bad_row``."""
-    classified = classify(messages)
+    classified = messages if classified else classify(messages)
     reason = F.when(F.col("msg_key").isNull(), F.lit("null_key")).when(
         F.col("is_row") & ~F.col("valid"), F.lit("bad_row")
     )
