@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from regioncast.functions.dates import parse_date
-from regioncast.schemas import MESSAGE_SCHEMA, MODEL_SCHEMA, TABLE_SCHEMAS
+from regioncast.schemas import MESSAGE_SCHEMA, MODEL_SCHEMA, TABLE_SCHEMAS, WINDOW_DAYS
 from regioncast.streaming import loads, protocol
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -188,20 +188,40 @@ class MessageIngest:
         )
         try:
             if not newly.isEmpty():
-                self._store_loads(newly)
+                self._store_loads(newly, batch_id)
                 self._retrain(after, newly)
         finally:
             newly.unpersist()
             after.unpersist()
 
-    def _store_loads(self, newly: DataFrame) -> None:
+    def _load_ranges(self, keys: DataFrame, column: str = "load_id"):
+        """Filter on the (partition, id range) pairs of ``keys``: one row per topic partition.
+
+        Staged files are written in offset order, so Parquet statistics let the
+        scan skip files and row groups of unrelated loads.
+        """
+        ranges = keys.groupBy("topic_partition").agg(F.min(column).alias("lo"), F.max(column).alias("hi")).collect()
+        return reduce(
+            lambda a, b: a | b,
+            [
+                F.col("topic_partition").eqNullSafe(F.lit(r.topic_partition)) & F.col("load_id").between(r.lo, r.hi)
+                for r in ranges
+            ],
+            F.lit(False),
+        )
+
+    def _store_loads(self, newly: DataFrame, batch_id: int) -> None:
         """Write the valid rows of newly applied loads under (topic_partition, load_id)."""
-        staged = self.staged().join(newly, loads.LOAD_KEYS, "left_semi").persist()
+        candidates = self.staged().where(self._load_ranges(newly))
+        staged = candidates.join(newly, loads.LOAD_KEYS, "left_semi").persist()
         try:
             for table in TABLE_SCHEMAS:
                 rows = protocol.decoded_table_rows(staged, table, extra=loads.LOAD_KEYS)
                 if table == "stats":
-                    rows = rows.withColumn("obs_date", parse_date(F.col("date")))
+                    # Day-ordered files let model runs skip row groups outside their windows.
+                    rows = rows.withColumn("obs_date", parse_date(F.col("date"))).sortWithinPartitions(
+                        *loads.LOAD_KEYS, "obs_date"
+                    )
                 (
                     rows.select(*self._stored_schema(table).fieldNames())
                     .write.mode("overwrite")
@@ -209,6 +229,8 @@ class MessageIngest:
                     .partitionBy(*loads.LOAD_KEYS)
                     .parquet(self._path("tables", table))
                 )
+            self._write_batch(loads.load_dates(protocol.decoded_table_rows(staged, "stats", extra=loads.LOAD_KEYS)),
+                              "load_dates", batch_id)
         finally:
             staged.unpersist()
 
@@ -219,15 +241,38 @@ class MessageIngest:
         )
         if runs.isEmpty():
             return
-        stats_rows = self.stored_rows("stats").drop("obs_date")
-        models = loads.run_models(stats_rows, status, runs)
-        (
-            models.select(*[c for c in MODEL_SCHEMA.fieldNames() if c != "run_id"], "topic_partition", "run_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("topic_partition", "run_id")
-            .parquet(self._path("models"))
+        dates_schema = StructType(
+            [MESSAGE_SCHEMA["topic_partition"], MESSAGE_SCHEMA["load_id"],
+             StructField("load_min", DateType()), StructField("load_max", DateType())]
+        )
+        dates = (
+            self._read_batches("load_dates", dates_schema)
+            .groupBy(*loads.LOAD_KEYS)
+            .agg(F.min("load_min").alias("load_min"), F.max("load_max").alias("load_max"))
+        ).persist()
+        stats_rows = self.stored_rows("stats")
+        # Every run's window starts at or after its own load's latest day minus the
+        # window; the earliest such start bounds the rows any new run can use.
+        own_latest = (
+            dates.join(runs.withColumnRenamed("run_id", "load_id"), loads.LOAD_KEYS, "right")
+            .agg(F.min("load_max").alias("earliest"), F.count_if(F.col("load_max").isNull()).alias("undated"))
+            .first()
         )
+        if own_latest.earliest is not None and own_latest.undated == 0:
+            stats_rows = stats_rows.where(
+                F.col("obs_date") >= F.date_sub(F.lit(own_latest.earliest), WINDOW_DAYS - 1)
+            )
+        try:
+            models = loads.run_models(stats_rows.drop("obs_date"), status, runs, dates=dates)
+            (
+                models.select(*[c for c in MODEL_SCHEMA.fieldNames() if c != "run_id"], "topic_partition", "run_id")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("topic_partition", "run_id")
+                .parquet(self._path("models"))
+            )
+        finally:
+            dates.unpersist()
 
     # ---- the stream -----------------------------------------------------------
 

@@ -163,14 +163,27 @@ def stats_with_segments(stats_rows: DataFrame, status: DataFrame) -> DataFrame:
     return dated.join(seg, LOAD_KEYS)
 
 
+def load_dates(stats_rows: DataFrame) -> DataFrame:
+    """Earliest and latest valid day of each load's stats rows: one row per load."""
+    dated = stats_rows if "obs_date" in stats_rows.columns else stats_rows.withColumn(
+        "obs_date", parse_date(F.col("date"))
+    )
+    return dated.groupBy(*LOAD_KEYS).agg(F.min("obs_date").alias("load_min"), F.max("obs_date").alias("load_max"))
+
+
 def run_models(stats_rows: DataFrame, status: DataFrame, runs: DataFrame | None = None,
-               days: int = WINDOW_DAYS, metrics: list[str] = FORECAST_METRICS) -> DataFrame:
+               days: int = WINDOW_DAYS, metrics: list[str] = FORECAST_METRICS,
+               dates: DataFrame | None = None) -> DataFrame:
     """Model documents of each run over the partition's stats as of the run's load.
 
     A run L sees its segment's rows from loads up to L.  Its date bounds are
     running minima/maxima over per-load bounds, and its training rows are found
     by an equi-join on (partition, segment, day) against the run's window days,
     so each row meets only the few runs whose window covers its day.
+
+    ``dates`` gives per-load day bounds (see :func:`load_dates`) when
+    ``stats_rows`` has been cut down to the runs' windows; without it the bounds
+    come from ``stats_rows`` themselves.
     """
     if runs is None:
         runs = retrain_runs(status)
@@ -178,7 +191,7 @@ def run_models(stats_rows: DataFrame, status: DataFrame, runs: DataFrame | None
     seg_key = F.coalesce(F.col("base_load"), F.lit(-1)).alias("segment")
     # Date bounds per contributing load (null when it brought no valid date), then
     # running minima/maxima inside each segment in load order: one row per load.
-    per_load = rows.groupBy(*LOAD_KEYS).agg(F.min("obs_date").alias("load_min"), F.max("obs_date").alias("load_max"))
+    per_load = dates if dates is not None else load_dates(rows)
     seg_loads = table_segments(status, "stats").select(*LOAD_KEYS, seg_key).join(per_load, LOAD_KEYS, "left")
     upto = Window.partitionBy("topic_partition", "segment").orderBy("load_id").rowsBetween(
         Window.unboundedPreceding, 0
