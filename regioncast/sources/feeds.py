@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from regioncast.schemas import POPULATION_COLUMNS, POPULATION_SCHEMA, RAW_BULLETIN_SCHEMA
+from regioncast.schemas import POPULATION_COLUMNS, RAW_BULLETIN_SCHEMA
 
 
 class FeedSchemaError(ValueError):
@@ -71,7 +71,3 @@ def read_population_feed(spark: SparkSession, path: str, fmt: str = "parquet") -
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
         return name_population_columns(raw)
     raise ValueError(f"unsupported feed format {fmt!r}")
-
-
-def population_schema() -> StructType:
-    return POPULATION_SCHEMA

@@ -121,9 +121,10 @@ def with_row_index(df: DataFrame, name: str, start: int = 0) -> DataFrame:
 
     Rows are numbered inside their partition; a per-partition count (one row per
     input partition, so its size is bounded by the partition count) supplies each
-    partition's offset.
+    partition's offset.  Rows are sorted inside each partition first, so a
+    partition recomputed after a lost executor numbers its rows the same way.
     """
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = df.sortWithinPartitions(*df.columns).withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_mid"), 33)
     within = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

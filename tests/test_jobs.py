@@ -1,6 +1,5 @@
 """Store-backed jobs: bootstrap, refresh, daily update and model runs."""
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
