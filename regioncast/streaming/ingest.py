@@ -107,7 +107,11 @@ class MessageIngest:
     def _stored_schema(self, table: str) -> StructType:
         fields = list(TABLE_SCHEMAS[table].fields)
         if table == "stats":
-            fields.append(StructField("obs_date", DateType()))
+            fields += [
+                StructField("obs_date", DateType()),
+                StructField("base_load", LongType()),
+                StructField("contributes", BooleanType()),
+            ]
         fields += [MESSAGE_SCHEMA["topic_partition"], MESSAGE_SCHEMA["load_id"]]
         return StructType(fields)
 
@@ -188,7 +192,7 @@ class MessageIngest:
         )
         try:
             if not newly.isEmpty():
-                self._store_loads(newly, batch_id)
+                self._store_loads(newly, after, batch_id)
                 self._retrain(after, newly)
         finally:
             newly.unpersist()
@@ -210,7 +214,7 @@ class MessageIngest:
             F.lit(False),
         )
 
-    def _store_loads(self, newly: DataFrame, batch_id: int) -> None:
+    def _store_loads(self, newly: DataFrame, status: DataFrame, batch_id: int) -> None:
         """Write the valid rows of newly applied loads under (topic_partition, load_id)."""
         candidates = self.staged().where(self._load_ranges(newly))
         staged = candidates.join(newly, loads.LOAD_KEYS, "left_semi").persist()
@@ -218,10 +222,11 @@ class MessageIngest:
             for table in TABLE_SCHEMAS:
                 rows = protocol.decoded_table_rows(staged, table, extra=loads.LOAD_KEYS)
                 if table == "stats":
-                    # Day-ordered files let model runs skip row groups outside their windows.
-                    rows = rows.withColumn("obs_date", parse_date(F.col("date"))).sortWithinPartitions(
-                        *loads.LOAD_KEYS, "obs_date"
-                    )
+                    # Stamp each row with its load's segment (a join of this batch's
+                    # loads only); day-ordered files let model runs skip row groups
+                    # outside their windows.
+                    rows = loads.stamp_segments(rows.withColumn("obs_date", parse_date(F.col("date"))), status)
+                    rows = rows.sortWithinPartitions(*loads.LOAD_KEYS, "obs_date")
                 (
                     rows.select(*self._stored_schema(table).fieldNames())
                     .write.mode("overwrite")
@@ -263,7 +268,7 @@ class MessageIngest:
                 F.col("obs_date") >= F.date_sub(F.lit(own_latest.earliest), WINDOW_DAYS - 1)
             )
         try:
-            models = loads.run_models(stats_rows.drop("obs_date"), status, runs, dates=dates)
+            models = loads.run_models(stats_rows, status, runs, dates=dates)
             (
                 models.select(*[c for c in MODEL_SCHEMA.fieldNames() if c != "run_id"], "topic_partition", "run_id")
                 .write.mode("overwrite")
