@@ -68,13 +68,16 @@ def _published(spark: SparkSession, job: str, data_dir: str, messages: DataFrame
     return spark.read.schema(messages.schema).parquet(path)
 
 
-def publish_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regions, stats and age loads: header, one message per row, finish marker."""
+def _bootstrap_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     pop = population_feed(spark, data_dir)
-    loads_df = protocol.bootstrap_loads(
+    return protocol.bootstrap_loads(
         population.region_population(pop), history_stats(spark, data_dir), population.age_table(pop)
     )
-    return _published(spark, "publish_bootstrap", data_dir, loads_df)
+
+
+def publish_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions, stats and age loads: header, one message per row, finish marker."""
+    return _published(spark, "publish_bootstrap", data_dir, _bootstrap_messages(spark, data_dir))
 
 
 def publish_increment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +139,7 @@ def stream_forecast_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_through_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the bootstrap loads into a fresh topic, consume it and store the tables."""
     root = _root(spark, "bootstrap_through_topic", data_dir)
-    pop = population_feed(spark, data_dir)
-    published = protocol.bootstrap_loads(
-        population.region_population(pop), history_stats(spark, data_dir), population.age_table(pop)
-    )
+    published = _published(spark, "bootstrap_through_topic", data_dir, _bootstrap_messages(spark, data_dir))
     topic = f"{root}/topic"
     protocol.as_topic_messages(published, 0, 0, "1970-01-01 00:00:00").write.mode("overwrite").parquet(topic)
     ingest = MessageIngest(spark, f"{root}/consumer")

@@ -234,8 +234,9 @@ class MessageIngest:
                     .partitionBy(*loads.LOAD_KEYS)
                     .parquet(self._path("tables", table))
                 )
-            self._write_batch(loads.load_dates(protocol.decoded_table_rows(staged, "stats", extra=loads.LOAD_KEYS)),
-                              "load_dates", batch_id)
+            # Day bounds of the loads just stored, read back from their own folders.
+            written = self.stored_rows("stats").join(newly, loads.LOAD_KEYS, "left_semi")
+            self._write_batch(loads.load_dates(written), "load_dates", batch_id)
         finally:
             staged.unpersist()
 
