@@ -46,6 +46,10 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+# Every this many micro-batches the per-load summaries are consolidated.
+SNAPSHOT_EVERY = 50
+
+
 class MessageIngest:
     """Keeps stats, regions and age, rejects, load status and models up to date from a topic."""
 
@@ -87,12 +91,55 @@ class MessageIngest:
             fields.append(StructField(name, dtype))
         return StructType(fields)
 
+    # ---- per-load summaries, merged over batches ------------------------------
+
+    def _batch_ids(self, name: str) -> list[int]:
+        path = self._path(name)
+        if not self._exists(path):
+            return []
+        names = [st.getPath().getName() for st in self._fs.listStatus(self._jpath(path))]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+    def _merged(self, name: str, schema: StructType, merge, upto: int | None = None) -> DataFrame:
+        """Per-load rows of ``name`` merged over batches up to ``upto``.
+
+        Reads the latest snapshot at or before ``upto`` and only the batch
+        folders after it, by explicit path, so the cost per micro-batch stays
+        bounded however long the stream has run.
+        """
+        snaps = [b for b in self._batch_ids(f"{name}_snapshots") if upto is None or b <= upto]
+        base = max(snaps) if snaps else -1
+        if upto is None:
+            later = [b for b in self._batch_ids(name) if b > base]
+        else:
+            later = [b for b in range(base + 1, upto + 1) if self._exists(self._path(name, f"batch_id={b}"))]
+        paths = [self._path(f"{name}_snapshots", f"batch_id={base}")] if snaps else []
+        paths += [self._path(name, f"batch_id={b}") for b in later]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return merge(self.spark.read.schema(schema).parquet(*paths))
+
+    def _snapshot(self, name: str, schema: StructType, merge, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+            merged = self._merged(name, schema, merge, upto=batch_id)
+            merged.write.mode("overwrite").parquet(self._path(f"{name}_snapshots", f"batch_id={batch_id}"))
+
+    @staticmethod
+    def _dates_schema() -> StructType:
+        return StructType(
+            [MESSAGE_SCHEMA["topic_partition"], MESSAGE_SCHEMA["load_id"],
+             StructField("load_min", DateType()), StructField("load_max", DateType())]
+        )
+
+    @staticmethod
+    def _merge_dates(dates: DataFrame) -> DataFrame:
+        return dates.groupBy(*loads.LOAD_KEYS).agg(
+            F.min("load_min").alias("load_min"), F.max("load_max").alias("load_max")
+        )
+
     def status(self, upto: int | None = None) -> DataFrame:
         """Load status after all batches (or after batch ``upto``)."""
-        parts = self._read_batches("load_parts", self._parts_schema())
-        if upto is not None:
-            parts = parts.where(F.col("batch_id") <= F.lit(upto))
-        return loads.load_status(loads.merge_parts(parts.drop("batch_id")))
+        return loads.load_status(self._merged("load_parts", self._parts_schema(), loads.merge_parts, upto))
 
     def load_status(self) -> DataFrame:
         return self.status().select(*loads.STATUS_COLUMNS)
@@ -193,10 +240,12 @@ class MessageIngest:
         try:
             if not newly.isEmpty():
                 self._store_loads(newly, after, batch_id)
-                self._retrain(after, newly)
+                self._retrain(after, newly, batch_id)
         finally:
             newly.unpersist()
             after.unpersist()
+        self._snapshot("load_parts", self._parts_schema(), loads.merge_parts, batch_id)
+        self._snapshot("load_dates", self._dates_schema(), self._merge_dates, batch_id)
 
     def _load_ranges(self, keys: DataFrame, column: str = "load_id"):
         """Filter on the (partition, id range) pairs of ``keys``: one row per topic partition.
@@ -240,22 +289,14 @@ class MessageIngest:
         finally:
             staged.unpersist()
 
-    def _retrain(self, status: DataFrame, newly: DataFrame) -> None:
+    def _retrain(self, status: DataFrame, newly: DataFrame, batch_id: int) -> None:
         """Fit the runs of newly applied compute loads, after their rows are stored."""
         runs = loads.retrain_runs(status).join(
             newly.withColumnRenamed("load_id", "run_id"), ["topic_partition", "run_id"], "left_semi"
         )
         if runs.isEmpty():
             return
-        dates_schema = StructType(
-            [MESSAGE_SCHEMA["topic_partition"], MESSAGE_SCHEMA["load_id"],
-             StructField("load_min", DateType()), StructField("load_max", DateType())]
-        )
-        dates = (
-            self._read_batches("load_dates", dates_schema)
-            .groupBy(*loads.LOAD_KEYS)
-            .agg(F.min("load_min").alias("load_min"), F.max("load_max").alias("load_max"))
-        ).persist()
+        dates = self._merged("load_dates", self._dates_schema(), self._merge_dates, upto=batch_id).persist()
         stats_rows = self.stored_rows("stats")
         # Every run's window starts at or after its own load's latest day minus the
         # window; the earliest such start bounds the rows any new run can use.

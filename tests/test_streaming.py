@@ -103,3 +103,18 @@ def test_file_stream_appends_each_file_once(spark, scratch_dir):
     got = stream.appended()
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_snapshots_of_load_summaries_change_nothing(spark, scratch_dir, monkeypatch):
+    import regioncast.streaming.ingest as ingest_module
+
+    monkeypatch.setattr(ingest_module, "SNAPSHOT_EVERY", 2)
+    topic = os.path.join(scratch_dir, "topic")
+    chunks, paths = _split_topic("sf0.001", topic, 6)
+    for c, p in zip(chunks, paths):
+        pq.write_table(c, p)
+    ingest = MessageIngest(spark, os.path.join(scratch_dir, "store"))
+    ingest.run(topic, available_now=True, max_files_per_trigger=1)
+    assert os.path.isdir(os.path.join(scratch_dir, "store", "load_parts_snapshots", "batch_id=4"))
+    tables, status, models = _batch_truth(spark, "sf0.001")
+    assert _stream_state(ingest) == (tables, status, models)
