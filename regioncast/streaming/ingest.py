@@ -3,12 +3,13 @@
 Each micro-batch:
 
 1. drops redelivered copies (same partition and offset) inside the batch and
-   against messages staged by earlier batches, reading only the offset ranges
-   the batch touches;
-2. stages the new messages, their per-load summaries and their rejects under
-   the batch id;
+   against messages staged by earlier batches, reading only the staging
+   folders (topic partition, offset bucket) the batch touches;
+2. stages the new messages under (topic partition, offset bucket, batch id),
+   and their per-load summaries and rejects under the batch id;
 3. recomputes load status from the per-load summaries (one row per load, not
-   per message) and finds the loads that became applicable;
+   per message; merged from a periodic snapshot plus the batches after it) and
+   finds the loads that became applicable;
 4. stores the valid rows of those loads under ``(topic_partition, load_id)``;
 5. fits the model runs those loads trigger, after their rows are stored.
 
@@ -53,6 +54,9 @@ SNAPSHOT_EVERY = 50
 class MessageIngest:
     """Keeps stats, regions and age, rejects, load status and models up to date from a topic."""
 
+    # Offsets per staging folder of one topic partition.
+    OFFSET_BUCKET = 1_000_000
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -79,8 +83,24 @@ class MessageIngest:
             df = df.where(F.col("batch_id") < F.lit(before))
         return df
 
-    def staged(self, before: int | None = None) -> DataFrame:
-        return self._read_batches("staged", MESSAGE_SCHEMA, before).drop("batch_id")
+    def _staged_read(self, paths: list[str]) -> DataFrame:
+        schema = StructType(
+            list(MESSAGE_SCHEMA.fields) + [StructField("offset_bucket", LongType()), StructField("batch_id", LongType())]
+        )
+        paths = [p for p in paths if self._exists(p)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self._path("staged")).parquet(*paths)
+
+    def _bucket_paths(self, buckets: list[tuple[int, int]], batch_id: int | None = None) -> list[str]:
+        leaf = f"/batch_id={batch_id}" if batch_id is not None else ""
+        return [
+            self._path("staged", f"topic_partition={p}", f"offset_bucket={k}") + leaf for p, k in sorted(set(buckets))
+        ]
+
+    def staged(self) -> DataFrame:
+        """Every message the stream has staged, each once."""
+        return self._staged_read([self._path("staged")]).select(*MESSAGE_SCHEMA.fieldNames())
 
     def _parts_schema(self) -> StructType:
         text = {"header_table", "finish_table"}
@@ -193,36 +213,50 @@ class MessageIngest:
     def _write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self._path(name, f"batch_id={batch_id}"))
 
+    def _buckets(self, ranges) -> list[tuple[int, int]]:
+        out = []
+        for r in ranges:
+            out += [(r.topic_partition, k) for k in range(r.lo // self.OFFSET_BUCKET, r.hi // self.OFFSET_BUCKET + 1)]
+        return out
+
     def _offset_ranges(self, msgs: DataFrame) -> list:
         # One row per topic partition in the batch: bounded by the topic's partition count.
         return msgs.groupBy("topic_partition").agg(
             F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi")
         ).collect()
 
-    def _new_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _stage(self, batch: DataFrame, batch_id: int) -> list[tuple[int, int]]:
+        """Stage the batch's new messages; returns the (partition, bucket) folders it touched.
+
+        Staged messages live under ``topic_partition=/offset_bucket=/batch_id=``,
+        so dropping redelivered copies reads only the buckets this batch touches.
+        """
         msgs = protocol.distinct_messages(batch.select(*MESSAGE_SCHEMA.fieldNames()))
-        if not self._exists(self._path("staged")):
-            return msgs
         ranges = self._offset_ranges(msgs)
-        if not ranges:
-            return msgs
-        earlier = self.staged(before=batch_id)
+        buckets = self._buckets(ranges)
+        if not buckets:
+            return []
         in_range = reduce(
             lambda a, b: a | b,
-            [
-                (F.col("topic_partition") == r.topic_partition)
-                & F.col("log_offset").between(r.lo, r.hi)
-                if r.topic_partition is not None
-                else F.col("topic_partition").isNull()
-                for r in ranges
-            ],
+            [(F.col("topic_partition") == r.topic_partition) & F.col("log_offset").between(r.lo, r.hi) for r in ranges],
+        )
+        earlier = self._staged_read(self._bucket_paths(buckets)).where(
+            (F.col("batch_id") < F.lit(batch_id)) & in_range
         )
-        seen = earlier.where(in_range).select("topic_partition", "log_offset")
-        return msgs.join(seen, ["topic_partition", "log_offset"], "left_anti")
+        new = msgs.join(earlier.select("topic_partition", "log_offset"), ["topic_partition", "log_offset"], "left_anti")
+        (
+            new.withColumn("offset_bucket", F.floor(F.col("log_offset") / F.lit(self.OFFSET_BUCKET)).cast("bigint"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("topic_partition", "offset_bucket", "batch_id")
+            .parquet(self._path("staged"))
+        )
+        return buckets
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._write_batch(self._new_messages(batch, batch_id), "staged", batch_id)
-        new = self._read_batches("staged", MESSAGE_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
+        buckets = self._stage(batch, batch_id)
+        new = self._staged_read(self._bucket_paths(buckets, batch_id)).select(*MESSAGE_SCHEMA.fieldNames())
         # Decoding checks run once per message; summaries and rejects share them.
         classified = protocol.classify(new).persist()
         try:
@@ -265,8 +299,12 @@ class MessageIngest:
 
     def _store_loads(self, newly: DataFrame, status: DataFrame, batch_id: int) -> None:
         """Write the valid rows of newly applied loads under (topic_partition, load_id)."""
-        candidates = self.staged().where(self._load_ranges(newly))
-        staged = candidates.join(newly, loads.LOAD_KEYS, "left_semi").persist()
+        # Offset ranges of the newly applied loads: one row per load, from the status.
+        spans = status.join(newly, loads.LOAD_KEYS, "left_semi").groupBy("topic_partition").agg(
+            F.min("min_offset").alias("lo"), F.max("max_offset").alias("hi")
+        ).collect()
+        candidates = self._staged_read(self._bucket_paths(self._buckets(spans))).where(self._load_ranges(newly))
+        staged = candidates.select(*MESSAGE_SCHEMA.fieldNames()).join(newly, loads.LOAD_KEYS, "left_semi").persist()
         try:
             for table in TABLE_SCHEMAS:
                 rows = protocol.decoded_table_rows(staged, table, extra=loads.LOAD_KEYS)

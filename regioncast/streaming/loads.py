@@ -31,7 +31,7 @@ LOAD_KEYS = ["topic_partition", "load_id"]
 # Partial per-load summary of some messages; summaries of disjoint message sets merge.
 PART_COLUMNS = [
     "header_table", "finish_table", "has_info", "has_compute", "has_marker", "only_stats_rows",
-    "rows_received", "rows_valid", "declared_rows",
+    "rows_received", "rows_valid", "declared_rows", "min_offset", "max_offset",
 ]
 
 
@@ -54,6 +54,8 @@ def load_parts(messages: DataFrame, classified: bool = False) -> DataFrame:
         F.count_if(F.col("is_row")).alias("rows_received"),
         F.count_if(F.col("valid")).alias("rows_valid"),
         F.max(F.when(key.isin("finish", "compute"), F.col("row_count"))).alias("declared_rows"),
+        F.min("log_offset").alias("min_offset"),
+        F.max("log_offset").alias("max_offset"),
     )
 
 
@@ -69,6 +71,8 @@ def merge_parts(parts: DataFrame) -> DataFrame:
         F.sum("rows_received").cast("bigint").alias("rows_received"),
         F.sum("rows_valid").cast("bigint").alias("rows_valid"),
         F.max("declared_rows").alias("declared_rows"),
+        F.min("min_offset").alias("min_offset"),
+        F.max("max_offset").alias("max_offset"),
     )
 
 
@@ -95,6 +99,8 @@ def load_status(summary: DataFrame) -> DataFrame:
         F.col("declared_rows").cast("bigint").alias("declared_rows"),
         complete.alias("complete"),
         F.col("has_compute"),
+        F.col("min_offset"),
+        F.col("max_offset"),
     )
     return staged.withColumn(
         "applied", F.col("complete") & (first_gap.isNull() | (F.col("load_id") < first_gap))

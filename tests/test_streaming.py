@@ -105,10 +105,11 @@ def test_file_stream_appends_each_file_once(spark, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_snapshots_of_load_summaries_change_nothing(spark, scratch_dir, monkeypatch):
+def test_snapshots_and_small_staging_buckets_change_nothing(spark, scratch_dir, monkeypatch):
     import regioncast.streaming.ingest as ingest_module
 
     monkeypatch.setattr(ingest_module, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(MessageIngest, "OFFSET_BUCKET", 40)
     topic = os.path.join(scratch_dir, "topic")
     chunks, paths = _split_topic("sf0.001", topic, 6)
     for c, p in zip(chunks, paths):
