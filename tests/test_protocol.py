@@ -129,3 +129,20 @@ def test_load_rules_match_plain_python(spark, folder):
         rows = protocol.decoded_table_rows(distinct, table, extra=loads.LOAD_KEYS)
         got = sorted(map(tuple, loads.table_rows(rows, status, table).collect()), key=repr)
         assert got == sorted(want[table], key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_protocol_queries_match_reference_sql(spark, folder):
+    from regioncast.plans import landed_stream
+    from regioncast.streaming import protocol_sql
+    from tests.compare import assert_same
+
+    data_dir = data_root() / folder
+    for query, sql in [
+        (landed_stream.decode_rows, protocol_sql.DECODE_ROWS),
+        (landed_stream.stream_route, protocol_sql.STREAM_ROUTE),
+        (landed_stream.header_schemas, protocol_sql.HEADER_SCHEMAS),
+    ]:
+        assert_same(query(spark, str(data_dir)), data_dir, sql)
+    rejects = protocol.rejects(protocol.distinct_messages(spark.read.parquet(str(data_dir / "feed_messages.parquet"))))
+    assert_same(rejects, data_dir, protocol_sql.STREAM_REJECTS)
