@@ -107,3 +107,72 @@ SELECT topic_partition, log_offset, load_id, table_name, CAST(i AS INTEGER) AS p
             WHEN 'int64' THEN 'bigint' WHEN 'Int64' THEN 'bigint'
             WHEN 'float64' THEN 'double' WHEN 'object' THEN 'string' END AS spark_type
 FROM h, range(1, len(cols) + 1) AS r(i)"""
+
+STREAM_SOURCE = "SELECT DISTINCT ON (topic_partition, log_offset) * FROM feed_messages"
+
+_LOAD_STATUS = f"""m AS ({_DISTINCT}),
+c AS (
+  SELECT *, coalesce(msg_key IN ('stats', 'regions', 'age'), false) AS is_row,
+         coalesce({_ROW_VALID}, false) AS valid
+  FROM (SELECT *, {_TOKENS} AS tok FROM m) WHERE load_id IS NOT NULL
+),
+g AS (
+  SELECT topic_partition, load_id,
+         max(CASE WHEN msg_key = 'info' AND json_valid(replace(msg_value, '''', '"'))
+                  THEN json_extract_string(replace(msg_value, '''', '"'), '$.table') END) AS header_table,
+         max(CASE WHEN msg_key = 'finish' THEN msg_value END) AS finish_table,
+         bool_or(coalesce(msg_key = 'info', false)) AS has_info,
+         bool_or(coalesce(msg_key = 'compute', false)) AS has_compute,
+         bool_or(coalesce(msg_key IN ('finish', 'compute'), false)) AS has_marker,
+         bool_and(CASE WHEN is_row THEN msg_key = 'stats' END) AS only_stats_rows,
+         count(*) FILTER (WHERE is_row) AS rows_received,
+         count(*) FILTER (WHERE is_row AND valid) AS rows_valid,
+         max(CASE WHEN msg_key IN ('finish', 'compute') THEN row_count END) AS declared_rows
+  FROM c GROUP BY topic_partition, load_id
+),
+s AS (SELECT *, coalesce(has_marker AND rows_received = declared_rows, false) AS complete FROM g),
+st AS (
+  SELECT topic_partition, load_id,
+         coalesce(header_table, finish_table,
+                  CASE WHEN has_compute OR coalesce(only_stats_rows, false) THEN 'stats' END) AS table_name,
+         CASE WHEN has_info THEN 'header' ELSE 'increment' END AS kind,
+         CAST(rows_received AS BIGINT) AS rows_received, CAST(rows_valid AS BIGINT) AS rows_valid,
+         declared_rows, complete, has_compute,
+         complete AND (first_gap IS NULL OR load_id < first_gap) AS applied
+  FROM (SELECT *, min(CASE WHEN NOT complete THEN load_id END) OVER (PARTITION BY topic_partition) AS first_gap FROM s)
+)"""
+
+STREAM_LOAD_STATUS = f"""WITH {_LOAD_STATUS}
+SELECT topic_partition, load_id, table_name, kind, rows_received, rows_valid, declared_rows, complete, applied
+FROM st"""
+
+
+def _stream_table(table: str) -> str:
+    contributes = f"(kind = 'header' AND table_name = '{table}')"
+    if table == "stats":
+        contributes = f"({contributes} OR (kind = 'increment' AND has_compute))"
+    header_id = f"CASE WHEN kind = 'header' AND table_name = '{table}' THEN load_id END"
+    cols = ",\n       ".join(
+        f"{_typed(f'tok[{i + 1}]', kind)} AS {name}" for i, (name, kind) in enumerate(_types(table))
+    )
+    return f"""WITH {_LOAD_STATUS},
+seg AS (
+  SELECT topic_partition, load_id,
+         max({header_id}) OVER (PARTITION BY topic_partition ORDER BY load_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS base_load,
+         max({header_id}) OVER (PARTITION BY topic_partition) AS current_base
+  FROM st WHERE applied AND {contributes}
+),
+keep AS (SELECT topic_partition, load_id FROM seg WHERE coalesce(base_load, -1) = coalesce(current_base, -1)),
+r AS (SELECT c.* FROM c JOIN keep USING (topic_partition, load_id) WHERE c.msg_key = '{table}' AND c.valid)
+SELECT {cols}
+FROM r"""
+
+
+STREAM_STATS_TABLE = _stream_table("stats")
+STREAM_REGIONS_TABLE = _stream_table("regions")
+STREAM_AGE_TABLE = _stream_table("age")
+
+STREAM_INGEST = f"""SELECT 'stats' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({STREAM_STATS_TABLE})
+UNION ALL SELECT 'regions', CAST(count(*) AS BIGINT) FROM ({STREAM_REGIONS_TABLE})
+UNION ALL SELECT 'age', CAST(count(*) AS BIGINT) FROM ({STREAM_AGE_TABLE})"""

@@ -146,3 +146,18 @@ def test_protocol_queries_match_reference_sql(spark, folder):
         assert_same(query(spark, str(data_dir)), data_dir, sql)
     rejects = protocol.rejects(protocol.distinct_messages(spark.read.parquet(str(data_dir / "feed_messages.parquet"))))
     assert_same(rejects, data_dir, protocol_sql.STREAM_REJECTS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_load_rules_match_reference_sql(spark, folder):
+    from regioncast.streaming import protocol_sql
+    from tests.compare import assert_same
+
+    data_dir = data_root() / folder
+    msgs = protocol.distinct_messages(spark.read.parquet(str(data_dir / "feed_messages.parquet")))
+    status = loads.load_status(loads.merge_parts(loads.load_parts(msgs)))
+    assert_same(status.select(*loads.STATUS_COLUMNS), data_dir, protocol_sql.STREAM_LOAD_STATUS)
+    for table, sql in [("stats", protocol_sql.STREAM_STATS_TABLE), ("regions", protocol_sql.STREAM_REGIONS_TABLE),
+                       ("age", protocol_sql.STREAM_AGE_TABLE)]:
+        rows = protocol.decoded_table_rows(msgs, table, extra=loads.LOAD_KEYS)
+        assert_same(loads.table_rows(rows, status, table), data_dir, sql)
