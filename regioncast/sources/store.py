@@ -30,6 +30,9 @@ from regioncast.functions.dates import parse_date
 from regioncast.schemas import MODEL_SCHEMA, TABLE_SCHEMAS
 
 STORE_ROOT_CONF = "spark.regioncast.store.root"
+# Folder layout version of stores made under the shared folder; a layout change
+# gets a new version so stores written by older code are never misread.
+LAYOUT_VERSION = 3
 
 
 def default_store_root(spark: SparkSession, name: str) -> str:
@@ -43,7 +46,7 @@ def default_store_root(spark: SparkSession, name: str) -> str:
         raise RuntimeError(
             f"set {STORE_ROOT_CONF} or spark.checkpoint.dir to a shared folder for the table store"
         )
-    return f"{base.rstrip('/')}/regioncast/{name}"
+    return f"{base.rstrip('/')}/regioncast/v{LAYOUT_VERSION}/{name}"
 
 
 def stable_id(*parts: str) -> int:
