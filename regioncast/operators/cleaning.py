@@ -53,8 +53,9 @@ def _rounded(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, (DoubleType, FloatType)):
-        # Half to even, like the feed's original cleaning; NaN and overflow give null.
-        return F.when(~F.isnan(c), F.bround(c, 0)).try_cast("bigint").alias(name)
+        # rint rounds half to even in plain double arithmetic (no decimal
+        # conversion per value); NaN and values beyond bigint give null.
+        return F.when(~F.isnan(c), F.rint(c)).try_cast("bigint").alias(name)
     return c.cast("bigint").alias(name)
 
 

@@ -33,6 +33,7 @@ from regioncast.functions.dates import parse_date
 from regioncast.schemas import MESSAGE_SCHEMA, MODEL_SCHEMA, TABLE_SCHEMAS, WINDOW_DAYS
 from regioncast.streaming import loads, protocol
 
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a glob.
 

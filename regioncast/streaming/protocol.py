@@ -149,7 +149,9 @@ def _table_schema(df: DataFrame, table: str) -> StructType:
 def table_load(df: DataFrame, table: str, load_id: int) -> DataFrame:
     """One header load: header (seq 0), one message per row, then the finish marker."""
     schema = _table_schema(df, table)
-    rows = with_row_index(df.select(literals.encode_list(schema).alias("msg_value")), "seq", start=1)
+    # Number the typed rows, then encode: the counting pass never builds the text.
+    numbered = with_row_index(df.select(*schema.fieldNames()), "seq", start=1)
+    rows = numbered.select("seq", literals.encode_list(schema).alias("msg_value"))
     spark = df.sparkSession
     header = spark.createDataFrame(
         [(table, load_id, 0, "info", literals.header_literal(table, schema), None)],
@@ -190,7 +192,8 @@ def increment_load(stats_rows: DataFrame, load_id: int) -> DataFrame:
     no messages.
     """
     schema = _table_schema(stats_rows, "stats")
-    rows = with_row_index(stats_rows.select(literals.encode_list(schema).alias("msg_value")), "seq", start=0)
+    numbered = with_row_index(stats_rows.select(*schema.fieldNames()), "seq", start=0)
+    rows = numbered.select("seq", literals.encode_list(schema).alias("msg_value"))
     body = rows.select(
         F.lit(load_id).cast("bigint").alias("load_id"),
         "seq",

@@ -161,3 +161,31 @@ def test_load_rules_match_reference_sql(spark, folder):
                        ("age", protocol_sql.STREAM_AGE_TABLE)]:
         rows = protocol.decoded_table_rows(msgs, table, extra=loads.LOAD_KEYS)
         assert_same(loads.table_rows(rows, status, table), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_each_run_equals_a_fit_over_its_own_snapshot(spark, folder):
+    from regioncast.operators.forecast import model_records
+
+    msgs = protocol.distinct_messages(spark.read.parquet(str(data_root() / folder / "feed_messages.parquet")))
+    status = loads.load_status(loads.merge_parts(loads.load_parts(msgs)))
+    stats_rows = protocol.decoded_table_rows(msgs, "stats", extra=loads.LOAD_KEYS)
+    models = loads.run_models(stats_rows, status).collect()
+    segments = loads.table_segments(status, "stats").collect()
+    runs = loads.retrain_runs(status).collect()
+    assert runs
+    # Brute force: for every run, fit the snapshot rows (its segment up to the run) directly.
+    for run in runs:
+        base = -1 if run.base_load is None else run.base_load
+        members = [
+            (s.topic_partition, s.load_id) for s in segments
+            if s.topic_partition == run.topic_partition
+            and (-1 if s.base_load is None else s.base_load) == base and s.load_id <= run.run_id
+        ]
+        keys = spark.createDataFrame(members, "topic_partition int, load_id bigint")
+        snapshot = stats_rows.join(keys, loads.LOAD_KEYS, "left_semi").drop(*loads.LOAD_KEYS)
+        want = sorted((m.region_id, m.name, m.day, round(m.intercept, 6), round(m.coefficients[0], 9))
+                      for m in model_records(snapshot).collect())
+        got = sorted((m.region_id, m.name, m.day, round(m.intercept, 6), round(m.coefficients[0], 9))
+                     for m in models if m.topic_partition == run.topic_partition and m.run_id == run.run_id)
+        assert got == want, run

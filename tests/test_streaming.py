@@ -119,3 +119,29 @@ def test_snapshots_and_small_staging_buckets_change_nothing(spark, scratch_dir,
     assert os.path.isdir(os.path.join(scratch_dir, "store", "load_parts_snapshots", "batch_id=4"))
     tables, status, models = _batch_truth(spark, "sf0.001")
     assert _stream_state(ingest) == (tables, status, models)
+
+
+def test_bootstrap_through_the_topic_stores_the_tables(spark, scratch_dir):
+    from regioncast.operators import population
+    from regioncast.plans import landed
+
+    data_dir = str(data_root() / "sf0.01")
+    pop = landed.population_feed(spark, data_dir)
+    tables = {
+        "regions": population.region_population(pop),
+        "stats": landed.history_stats(spark, data_dir),
+        "age": population.age_table(pop),
+    }
+    published = protocol.bootstrap_loads(tables["regions"], tables["stats"], tables["age"])
+    topic = os.path.join(scratch_dir, "topic")
+    protocol.as_topic_messages(published, 0, 0, "2024-01-01 00:00:00").write.parquet(topic)
+    ingest = MessageIngest(spark, os.path.join(scratch_dir, "store"))
+    ingest.run(topic)
+    for name, want in tables.items():
+        if name == "age":
+            # A missing count cannot travel in a row message; such rows are rejected.
+            want = want.dropna()
+        got = ingest.table(name)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert ingest.models().count() == 0
+    assert ingest.rejects().count() == population.age_table(pop).count() - tables["age"].dropna().count()
