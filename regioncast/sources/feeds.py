@@ -17,7 +17,7 @@ class FeedSchemaError(ValueError):
     """A landed feed does not have the declared columns."""
 
 
-def _check_same_columns(found: StructType, declared: StructType, what: str) -> None:
+def check_same_columns(found: StructType, declared: StructType, what: str) -> None:
     got = [(f.name, f.dataType.simpleString()) for f in found.fields]
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
     if got != want:
@@ -45,7 +45,7 @@ def read_bulletin_feed(spark: SparkSession, path: str, fmt: str = "parquet") ->
     declared names by Spark itself (``enforceSchema=false``).
     """
     if fmt == "parquet":
-        _check_same_columns(spark.read.parquet(path).schema, RAW_BULLETIN_SCHEMA, path)
+        check_same_columns(spark.read.parquet(path).schema, RAW_BULLETIN_SCHEMA, path)
         return spark.read.schema(RAW_BULLETIN_SCHEMA).parquet(path)
     if fmt == "csv":
         return _read_csv(spark, path, RAW_BULLETIN_SCHEMA, enforce_names=True)

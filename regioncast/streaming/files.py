@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regioncast.operators.cleaning import clean_stats
 from regioncast.schemas import RAW_BULLETIN_SCHEMA, STATS_SCHEMA
+from regioncast.sources.feeds import check_same_columns
 from regioncast.sources.store import TableStore
 from regioncast.streaming.ingest import stream_path
 
@@ -21,11 +22,25 @@ class BulletinFileStream:
     own folder and the checkpoint keeps processed files from being read again.
     """
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, check_files: bool = True):
         self.store = store
         self.spark = store.spark
+        self.check_files = check_files
+
+    def _check_files(self, batch: DataFrame) -> None:
+        """Fail on a landed file whose own columns differ from the declaration.
+
+        The stream reads with the declared schema, which would turn a missing
+        column into silent nulls; each new file's footer is compared instead.
+        One row per file of the micro-batch reaches the driver.
+        """
+        files = [r.f for r in batch.select(F.input_file_name().alias("f")).distinct().collect() if r.f]
+        for path in files:
+            check_same_columns(self.spark.read.parquet(path).schema, RAW_BULLETIN_SCHEMA, path)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
+        if self.check_files:
+            self._check_files(batch)
         if self.store.current_generation() is None:
             self.store.replace_tables({})
         self.store.append("stats", clean_stats(batch), f"{BATCH_PREFIX}{batch_id:012d}")

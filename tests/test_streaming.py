@@ -145,3 +145,14 @@ def test_bootstrap_through_the_topic_stores_the_tables(spark, scratch_dir):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert ingest.models().count() == 0
     assert ingest.rejects().count() == population.age_table(pop).count() - tables["age"].dropna().count()
+
+
+def test_file_stream_rejects_a_file_with_other_columns(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    latest = pq.read_table(str(data_root() / "sf0.001" / "bulletin_latest.parquet"))
+    pq.write_table(latest.drop(["note"]), os.path.join(landing, "day-1.parquet"))
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    with pytest.raises(Exception):
+        BulletinFileStream(store).run(landing)
+    assert store.current_generation() is None
