@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyy-m-d with 1-2 digit month and day, optionally followed by 'T' or a space and
-# anything else; surrounding white space is ignored.
-DATE_TEXT_PATTERN = r"^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[T ][\s\S]*)?\s*$"
+# yyyy-m-d (year 0001 to 9999, 1-2 digit month and day), optionally followed by
+# 'T' or a space and anything else; surrounding white space is ignored.
+DATE_TEXT_PATTERN = r"^\s*((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[T ][\s\S]*)?\s*$"
 
 
 def parse_date(text: Column) -> Column:
@@ -15,7 +15,6 @@ def parse_date(text: Column) -> Column:
 
     The time part is ignored without any time-zone shift, and impossible dates
     such as 2021-02-30 or month 13 give null instead of raising under ANSI mode.
-    Year 0000 is not a calendar year and gives null too.
+    The text is matched once and parsed once per row.
     """
-    ymd = F.regexp_extract(text, DATE_TEXT_PATTERN, 1)
-    return F.when(~ymd.startswith("0000"), F.try_to_date(ymd, "yyyy-M-d"))
+    return F.try_to_date(F.regexp_extract(text, DATE_TEXT_PATTERN, 1), "yyyy-M-d")
