@@ -176,3 +176,81 @@ STREAM_AGE_TABLE = _stream_table("age")
 STREAM_INGEST = f"""SELECT 'stats' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({STREAM_STATS_TABLE})
 UNION ALL SELECT 'regions', CAST(count(*) AS BIGINT) FROM ({STREAM_REGIONS_TABLE})
 UNION ALL SELECT 'age', CAST(count(*) AS BIGINT) FROM ({STREAM_AGE_TABLE})"""
+
+
+def _stream_retrain() -> str:
+    from regioncast.plans.landed_sql import _OBS_DATE
+    from regioncast.schemas import FORECAST_METRICS
+
+    names = [n for n, _ in _types("stats")]
+    typed = ", ".join(
+        f"{_typed(f'c.tok[{names.index(n) + 1}]', kind)} AS {n}"
+        for n, kind in _types("stats") if n in ["date", "region_id", *FORECAST_METRICS]
+    )
+    series = "\n  UNION ALL ".join(
+        f"SELECT topic_partition, run_id, region_id, '{m}' AS name, time_passed, CAST({m} AS DOUBLE) AS y FROM win"
+        for m in FORECAST_METRICS
+    )
+    header_id = "CASE WHEN kind = 'header' AND table_name = 'stats' THEN load_id END"
+    return f"""WITH {_LOAD_STATUS},
+seg AS (
+  SELECT topic_partition, load_id, kind, has_compute, declared_rows,
+         coalesce(max({header_id}) OVER (PARTITION BY topic_partition ORDER BY load_id
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), -1) AS segment
+  FROM st
+  WHERE applied AND ((kind = 'header' AND table_name = 'stats') OR (kind = 'increment' AND has_compute))
+),
+runs AS (
+  SELECT topic_partition, load_id AS run_id, segment FROM seg
+  WHERE kind = 'increment' AND has_compute AND declared_rows > 0
+),
+typed AS (
+  SELECT c.topic_partition, c.load_id, s.segment, {typed}
+  FROM c JOIN seg s USING (topic_partition, load_id)
+  WHERE c.msg_key = 'stats' AND c.valid
+),
+dated AS (SELECT *, {_OBS_DATE} AS obs_date FROM typed),
+snap AS (
+  SELECT r.run_id, d.* FROM runs r
+  JOIN dated d ON d.topic_partition = r.topic_partition AND d.segment = r.segment AND d.load_id <= r.run_id
+),
+bounds AS (
+  SELECT topic_partition, run_id, min(obs_date) AS min_date, max(obs_date) AS max_date
+  FROM snap GROUP BY topic_partition, run_id HAVING max(obs_date) IS NOT NULL
+),
+win AS (
+  SELECT s.topic_partition, s.run_id, s.region_id,
+         CAST(date_diff('day', b.min_date, s.obs_date) AS INTEGER) AS time_passed,
+         {", ".join(f"s.{m}" for m in FORECAST_METRICS)}
+  FROM snap s JOIN bounds b USING (topic_partition, run_id)
+  WHERE s.obs_date >= b.max_date - INTERVAL 7 DAY
+),
+series AS (
+  {series}
+),
+moments AS (
+  SELECT topic_partition, run_id, region_id, name,
+         avg(CAST(time_passed AS DOUBLE)) AS mx, avg(y) AS my,
+         stddev_pop(CAST(time_passed AS DOUBLE)) AS sx, stddev_pop(y) AS sy,
+         covar_pop(CAST(time_passed AS DOUBLE), y) AS cv
+  FROM series GROUP BY topic_partition, run_id, region_id, name
+),
+fits AS (
+  SELECT topic_partition, run_id, region_id, name, mx, my,
+         CASE WHEN sx = 0 OR sy = 0 OR abs(cv / sx) <= 0.24 THEN 0.0
+              ELSE sign(cv / sx) * (abs(cv / sx) - 0.24) / (sx * (1 + 0.06 / sy)) END AS slope
+  FROM moments
+)
+SELECT f.topic_partition, f.run_id, f.name,
+       CAST(date_diff('day', b.min_date, b.max_date) AS INTEGER) AS day, f.region_id,
+       f.my - f.slope * f.mx AS intercept, [f.slope] AS coefficients,
+       [(f.my - f.slope * f.mx) + f.slope * date_diff('day', b.min_date, b.max_date)] AS predictions
+FROM fits f JOIN bounds b USING (topic_partition, run_id)"""
+
+
+STREAM_RETRAIN = _stream_retrain()
+
+STREAM_FORECAST_CURVES = f"""WITH runs AS ({STREAM_RETRAIN})
+SELECT topic_partition, run_id, region_id, name, day, CAST(h.horizon AS INTEGER) AS horizon,
+       intercept + coefficients[1] * (day + h.horizon) AS prediction
+FROM runs, range(0, 14) AS h(horizon)"""

@@ -189,3 +189,17 @@ def test_each_run_equals_a_fit_over_its_own_snapshot(spark, folder):
         got = sorted((m.region_id, m.name, m.day, round(m.intercept, 6), round(m.coefficients[0], 9))
                      for m in models if m.topic_partition == run.topic_partition and m.run_id == run.run_id)
         assert got == want, run
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_retrain_matches_reference_sql(spark, folder):
+    from regioncast.streaming import protocol_sql
+    from tests.compare import assert_same
+
+    data_dir = data_root() / folder
+    msgs = protocol.distinct_messages(spark.read.parquet(str(data_dir / "feed_messages.parquet")))
+    status = loads.load_status(loads.merge_parts(loads.load_parts(msgs)))
+    stats_rows = protocol.decoded_table_rows(msgs, "stats", extra=loads.LOAD_KEYS)
+    models = loads.run_models(stats_rows, status)
+    assert_same(models, data_dir, protocol_sql.STREAM_RETRAIN, digits=7)
+    assert_same(loads.run_curves(models), data_dir, protocol_sql.STREAM_FORECAST_CURVES, digits=7)
