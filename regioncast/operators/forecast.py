@@ -104,7 +104,9 @@ def latest_row(stats: DataFrame) -> DataFrame:
     """
     columns = [c for c in stats.columns if c != "obs_date"]
     dated = with_obs_date(stats).where(F.col("obs_date").isNotNull())
-    return dated.orderBy(F.col("obs_date").desc(), F.col("date").desc()).limit(1).select(*columns)
+    # The remaining columns only break ties, so the same table always gives the same row.
+    tie_break = [F.col(c).asc_nulls_first() for c in columns if c != "date"]
+    return dated.orderBy(F.col("obs_date").desc(), F.col("date").desc(), *tie_break).limit(1).select(*columns)
 
 
 # ---- stored model documents -------------------------------------------------

@@ -220,3 +220,10 @@ BOOTSTRAP_THROUGH_TOPIC_COUNTS = f"""SELECT 'stats' AS table_name, CAST(count(*)
 UNION ALL SELECT 'regions', CAST(count(*) AS BIGINT) FROM ({REGION_POPULATION})
 UNION ALL SELECT 'age', CAST(count(*) AS BIGINT) FROM area_population
           WHERE males IS NOT NULL AND females IS NOT NULL AND total IS NOT NULL"""
+
+LATEST_ROW = f"""WITH {STATS_CTE}
+SELECT * EXCLUDE (obs_date) FROM dated
+WHERE obs_date IS NOT NULL
+ORDER BY obs_date DESC, date DESC, region_id, region_name, lat, long,
+         {", ".join(name for _, name in _MEASURES)}
+LIMIT 1"""
