@@ -98,6 +98,10 @@ def test_daily_run_rerun_is_idempotent(spark, scratch_dir, landed):
     latest = table_path(landed, "bulletin_latest")
     run = jobs.daily_run(spark, store, latest)
     n_models = run.count()
+    history = cleaning.clean_stats(feeds.read_bulletin_feed(spark, table_path(landed, "bulletin_history")))
+    appended = cleaning.clean_stats(feeds.read_bulletin_feed(spark, latest))
+    expected = forecast.model_records(history.unionByName(appended))
+    assert spark_rows(run.drop("run_id"), 9)[1] == spark_rows(expected, 9)[1]
     n_stats = store.read("stats").count()
     jobs.daily_run(spark, store, latest)
     assert store.read_models().count() == n_models
