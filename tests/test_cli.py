@@ -14,3 +14,13 @@ def test_bootstrap_daily_run_and_forecast(spark, scratch_dir):
     main(["forecast", "--store", store, "--out", f"{scratch_dir}/forecast"])
     assert TableStore(spark, store).read_models().count() > 0
     assert spark.read.parquet(f"{scratch_dir}/forecast").count() > 0
+
+
+def test_ingest_drains_the_topic(spark, scratch_dir):
+    from regioncast.streaming.ingest import MessageIngest
+
+    topic = str(data_root() / "sf0.001" / "feed_messages.parquet")
+    main(["ingest", "--store", f"{scratch_dir}/stream", "--topic", topic])
+    ingest = MessageIngest(spark, f"{scratch_dir}/stream")
+    assert ingest.table("stats").count() > 0
+    assert ingest.models().count() > 0
