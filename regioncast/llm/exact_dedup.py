@@ -108,7 +108,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     sides = candidates.select("digest", F.explode(F.array("known_id", "incoming_id")).alias("doc_id"))
     texts = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("body"))
     differing = (
-        sides.join(texts, "doc_id")
+        sides.join(texts.hint("merge"), "doc_id")  # the ids grow with the table: never broadcast them
         .groupBy("digest")
         .agg((F.min("body") != F.max("body")).alias("differs"))
         .filter("differs")
