@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regioncast.llm.exact_dedup import exact_duplicates
+from regioncast.llm.mixing import mixed_copies
+from regioncast.llm.near_dedup import near_duplicates
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +23,15 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the id of the copy that stays and the digest of its normalised text."""
     found = exact_duplicates(table(spark, data_dir, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its source's target and the words that the mix takes of it."""
+    return mixed_copies(table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the component of near copies that it belongs to."""
+    return near_duplicates(table(spark, data_dir, "documents"))
