@@ -103,7 +103,8 @@ def _settle(units: DataFrame, seed: int) -> DataFrame:
     first = F.struct(*[F.col("block")[0][c].alias(c) for c in ("unit", "mass", "p")])
     none = F.array().cast("array<struct<unit:bigint,taken:boolean>>")
     return (
-        units.groupBy(*SOURCE, "part")
+        units.repartition(*SOURCE, "part")  # else a join by source before leaves all of a large source in one task
+        .groupBy(*SOURCE, "part")
         .agg(block.alias("block"))
         .select(
             *SOURCE,
