@@ -7,12 +7,15 @@ columns (ids, counts and digests) that is easy to store and compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regioncast.llm.exact_dedup import exact_duplicates
 from regioncast.llm.mixing import mixed_copies
 from regioncast.llm.near_dedup import near_duplicates
+from regioncast.llm.piece_tokenizer import decoded, encoded
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +38,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the component of near copies that it belongs to."""
     return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text decoded from them.
+
+    ``model_file`` defaults to the 32,000-piece BPE model in the folder named by TOKENIZER_DIR.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokens = decoded(encoded(table(spark, data_dir, "documents"), model_file), model_file)
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

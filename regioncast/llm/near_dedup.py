@@ -94,6 +94,7 @@ def _tile_links(rows: pa.Table) -> pa.Table:
             row[place[(place >= at) & (place < at + len(row))] - at] = 1
         common += block @ block.T
     linked = 100 * common >= PERCENT * (sizes[:, None] + sizes[None, :] - common)
+    np.fill_diagonal(linked, True)
     # Spread the smallest reachable position until nothing changes.
     root = np.arange(len(sets))
     while True:
