@@ -120,6 +120,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = stored(signatures(docs, id_col, text_col), "signatures")
     # Equal sets first: one document stands for all of them from here on.
     equal = signed.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"))
+    equal = stored(equal, "distinct-sets")  # a join with a stored table can split a large group of copies
     first = stored(signed.join(equal, "same").select("doc_id", "first_id", "bands"), "equal-sets")
     banded = first.filter("doc_id = first_id").select("doc_id", F.explode("bands").alias("band"))
     least = banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
