@@ -16,6 +16,7 @@ from regioncast.llm.exact_dedup import exact_duplicates
 from regioncast.llm.mixing import mixed_copies
 from regioncast.llm.near_dedup import near_duplicates
 from regioncast.llm.piece_tokenizer import decoded, encoded
+from regioncast.llm.toxicity import toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +54,9 @@ def piece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None)
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels outside the held-out fifth."""
+    scored = toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
