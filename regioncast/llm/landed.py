@@ -16,6 +16,7 @@ from regioncast.llm.exact_dedup import exact_duplicates
 from regioncast.llm.mixing import mixed_copies
 from regioncast.llm.near_dedup import near_duplicates
 from regioncast.llm.piece_tokenizer import decoded, encoded
+from regioncast.llm.quality import quality
 from regioncast.llm.toxicity import toxicity
 
 
@@ -60,3 +61,9 @@ def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learnt from the labels outside the held-out fifth."""
     scored = toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition, symbols and likelihood ratio of every document; documents labelled good are the target."""
+    trusted = table(spark, data_dir, "labels").filter("quality = 1").select("doc_id")
+    return quality(table(spark, data_dir, "documents"), trusted)
