@@ -17,6 +17,7 @@ from regioncast.llm.mixing import mixed_copies
 from regioncast.llm.near_dedup import near_duplicates
 from regioncast.llm.piece_tokenizer import decoded, encoded
 from regioncast.llm.quality import quality
+from regioncast.llm.secrets import listed, secrets
 from regioncast.llm.toxicity import toxicity
 
 
@@ -67,3 +68,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition, symbols and likelihood ratio of every document; documents labelled good are the target."""
     trusted = table(spark, data_dir, "labels").filter("quality = 1").select("doc_id")
     return quality(table(spark, data_dir, "documents"), trusted)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, digest and places of the secrets of every document."""
+    found = secrets(table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed("assign", "access", "hex"), 256).alias("base_sha256"),
+        listed("assign", "access", "hex", "linked").alias("spans"),
+    )
