@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -48,9 +49,9 @@ def read_vocabulary(model_file: str) -> str:
 class Parts(dict):
     """Ids of text parts, filled on first use; when full, only those used again stay."""
 
-    def __init__(self, encode, prefix: str):
+    def __init__(self, encode, prefix: str, touching: set[str]):
         super().__init__()
-        self.encode, self.prefix, self.older = encode, prefix, {}
+        self.encode, self.prefix, self.touching, self.older = encode, prefix, touching, {}
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= CACHED_PARTS:
@@ -58,7 +59,11 @@ class Parts(dict):
             self.clear()
         ids = self.older.get(part)
         if ids is None:
-            ids = np.array(self.encode(self.prefix + part), dtype=np.int32).tobytes()
+            if len(part) > 1 and part[-2:] not in self.touching:
+                # Mostly punctuation after a word: no piece holds both, so each has its own ids.
+                ids = self[part[:-1]] + array("i", self.encode(part[-1])).tobytes()
+            else:
+                ids = array("i", self.encode(self.prefix + part)).tobytes()
         self[part] = ids
         return ids
 
@@ -85,27 +90,30 @@ class PieceTokenizer:
                 self.automaton.add_word(piece, (len(piece), i))
         self.automaton.add_word(SPACE, (1, self.ids[SPACE]))
         self.automaton.make_automaton()
-        self.compatible: dict[tuple[int, int], bool] = {}
-        self.spaced, self.plain = Parts(self.encode_part, SPACE), Parts(self.encode_part, "")
+        self.lengths = [len(piece) for piece in self.pieces]
+        self.touching = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.fitting: dict[int, bool] = {}
+        self.spaced, self.plain = (Parts(self.encode_part, x, self.touching) for x in (SPACE, ""))
         self.newline = np.array(self.encode_part("\n"), dtype=np.int32).tobytes()
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by joining, again and again, the best-scored pair, leftmost first."""
-        parts = list(text)
+        parts, score = list(text), self.score
         while True:
-            joins = [(-self.score.get(a + b, -np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))]
-            cost, at = min(joins, default=(np.inf, 0))
-            if cost == np.inf:
+            best, at = -np.inf, -1
+            for i in range(len(parts) - 1):
+                own = score.get(parts[i] + parts[i + 1])
+                if own is not None and own > best:
+                    best, at = own, i
+            if at < 0:
                 return parts
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def fits(self, left: int, right: int) -> bool:
         """Whether two pieces stay as they are when their joint text is encoded."""
-        pair = left, right
-        if (known := self.compatible.get(pair)) is None:
-            a, b = self.pieces[left], self.pieces[right]
-            known = self.compatible[pair] = self.merged(a + b) == [a, b]
-        return known
+        a, b = self.pieces[left], self.pieces[right]
+        # Pieces that never touch in any piece can't join, nor can any of their ends.
+        return a[-1] + b[0] not in self.touching or (a + b not in self.score and self.merged(a + b) == [a, b])
 
     def encode_part(self, part: str) -> list[int]:
         """The ids of a part: spaces at its start only, then any other characters."""
@@ -116,21 +124,27 @@ class PieceTokenizer:
             alone = word[0] == self.ids[SPACE]
             run = self.merged(SPACE * (spaces if alone else spaces - 1))
             return [self.ids[p] for p in run] + word[alone:]
-        last: list[tuple[int, int] | None] = [None] * len(part)  # length and id of the last piece of each prefix
+        last = [-1] * len(part)  # the last piece of each prefix; none if it ends with a character spelt in bytes
+        fitting = self.fitting
         for at, (length, piece) in self.automaton.iter(part):
-            if last[at] is None:
-                before = at - length
-                # Without a piece before, that character is spelt in bytes, which join with nothing.
-                if before < 0 or (last[before] is None) or self.fits(last[before][1], piece):
-                    last[at] = length, piece
+            if last[at] < 0:
+                before = last[at - length] if at >= length else -1
+                if before >= 0:
+                    pair = before << 32 | piece
+                    fit = fitting.get(pair)
+                    if fit is None:
+                        fit = fitting[pair] = self.fits(before, piece)
+                    if not fit:
+                        continue
+                last[at] = piece
         ids, at = [], len(part) - 1
         while at >= 0:
-            if last[at] is None:
+            if (piece := last[at]) < 0:
                 ids += [self.byte_ids[b] for b in reversed(part[at].encode())]
                 at -= 1
             else:
-                ids.append(last[at][1])
-                at -= last[at][0]
+                ids.append(piece)
+                at -= self.lengths[piece]
         return ids[::-1]
 
     def encode(self, text: str) -> bytes:
