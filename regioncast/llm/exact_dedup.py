@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from regioncast.llm import fuse_filter
 from regioncast.llm.shared import stored
-from regioncast.llm.wordhash import LOWER, text_bytes
+from regioncast.llm.wordhash import LOWER, sliced, text_bytes
 
 UPPER_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 KEYS_PER_BUCKET = 100_000
@@ -36,7 +36,7 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """The SHA-256 digest of every normalised text: ``doc_id, digest``."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 1):
             data, offsets = text_bytes(batch.column(1))
             lowered = memoryview(LOWER[data])
             digests = [hashlib.sha256(lowered[a:b]).digest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]

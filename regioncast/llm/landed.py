@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regioncast.llm.exact_dedup import exact_duplicates
+from regioncast.llm.language_model import language_scores
 from regioncast.llm.mixing import mixed_copies
 from regioncast.llm.near_dedup import near_duplicates
 from regioncast.llm.piece_tokenizer import decoded, encoded
@@ -79,3 +80,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed("assign", "access", "hex"), 256).alias("base_sha256"),
         listed("assign", "access", "hex", "linked").alias("spans"),
     )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under word and word-pair models of the other nine tenths."""
+    return language_scores(table(spark, data_dir, "documents"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from regioncast.llm.components import components
 from regioncast.llm.shared import stored
-from regioncast.llm.wordhash import hashed_words, mix, shingles
+from regioncast.llm.wordhash import hashed_words, mix, shingles, sliced
 
 SHINGLE = 5
 PERCENT = 85
@@ -53,7 +53,7 @@ def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         random = np.random.default_rng(5)
         scale = random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
         shift = random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
-        for batch in batches:
+        for batch in sliced(batches, 1):
             sizes, same, bands = [], [], []
             for members in _sets(batch.column(1)):
                 sizes.append(len(members))

@@ -25,6 +25,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from regioncast.llm.wordhash import sliced
+
 SPACE = "▁"
 CACHED_PARTS = 250_000
 SPACED_PART = re.compile(f"{SPACE}*[^{SPACE}]*")
@@ -187,7 +189,7 @@ def encoded(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer(vocabulary)
-        for batch in batches:
+        for batch in sliced(batches, 1):
             ids = [own.encode(text or "") for text in batch.column(1).to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
             flat = pa.array(np.frombuffer(b"".join(ids), dtype=np.int32))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regioncast.llm.wordhash import LOWER, mix, span_hashes, text_bytes, word_spans
+from regioncast.llm.wordhash import LOWER, mix, sliced, span_hashes, text_bytes, word_spans
 
 #: Abusive words, one voter for each list.
 LEXICONS = {
@@ -90,7 +90,7 @@ def in_fold(id_col: Column, folds: int) -> Column:
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     lexicons = [set(words.split()) for words in LEXICONS.values()]
     patterns = [re.compile(p) for p in PATTERNS.values()]
-    for batch in batches:
+    for batch in sliced(batches, 0):
         votes, words = [], []
         found, stems, rows = word_features(batch.column(0))
         for i, text in enumerate(batch.column(0).to_pylist()):
@@ -193,7 +193,7 @@ def toxicity(
     model = fit(docs, labels, folds, id_col, text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 2):
             columns = [batch.column(0), batch.column(1), pa.array(model.scores(batch.column(2)))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "score"])
 
@@ -208,7 +208,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, at):
             yield batch.filter(pa.array(model.scores(batch.column(at)) < 0.5))
 
     return docs.mapInArrow(keep, docs.schema)

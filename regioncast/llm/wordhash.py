@@ -7,6 +7,8 @@ cost per word is tens of nanoseconds and no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -36,6 +38,21 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]] if len(offsets) else data, offsets - offsets[0]
 
 
+def sliced(batches: Iterable[pa.RecordBatch], text: int, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices of about ``limit`` bytes of text, so that a worker's arrays stay small.
+
+    ``text`` is the position of the text column.  A longer text has a slice of its own, and no slice has more than
+    65,536 rows.
+    """
+    for batch in batches:
+        offsets, at = text_bytes(batch.column(text))[1], 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
+            to = min(to, at + (1 << 16))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the number of words before each row (one entry more than rows)."""
     inside = np.zeros(len(data) + 2, dtype=bool)
