@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from regioncast.llm.exact_dedup import exact_duplicates
 from regioncast.llm.language_model import language_scores
+from regioncast.llm.licenses import licenses
 from regioncast.llm.mixing import mixed_copies
 from regioncast.llm.near_dedup import near_duplicates
 from regioncast.llm.piece_tokenizer import decoded, encoded
@@ -85,3 +86,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document under word and word-pair models of the other nine tenths."""
     return language_scores(table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document carries a notice of."""
+    found = licenses(table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), "licenses")
