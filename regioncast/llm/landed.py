@@ -19,6 +19,7 @@ from regioncast.llm.mixing import mixed_copies
 from regioncast.llm.near_dedup import near_duplicates
 from regioncast.llm.piece_tokenizer import decoded, encoded
 from regioncast.llm.quality import quality
+from regioncast.llm.repeated_passages import without_repeats
 from regioncast.llm.secrets import listed, secrets
 from regioncast.llm.toxicity import toxicity
 
@@ -92,3 +93,15 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document carries a notice of."""
     found = licenses(table(spark, data_dir, "documents"))
     return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), "licenses")
+
+
+def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands earlier in the corpus, and the digest of the rest."""
+    length = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return without_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        length.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
