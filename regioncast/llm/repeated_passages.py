@@ -33,6 +33,25 @@ LEAST_PARTS = 32
 SEEN, EDGE = 1, 2
 
 
+def earliest(key: np.ndarray, text: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The position of the earliest entry of each key, by key, and the key's rank of every entry."""
+    order = np.argsort(key)
+    ranked = key[order]
+    fresh = np.ones(len(key), dtype=bool)
+    fresh[1:] = ranked[1:] != ranked[:-1]
+    run = np.cumsum(fresh) - 1
+    rank = np.empty(len(key), dtype=np.int64)
+    rank[order] = run
+    chosen = order[fresh]
+    # Few keys occur more than once, and only those need their entries in order.
+    several = order[np.bincount(run, minlength=1)[run] > 1] if len(key) else order
+    several = several[np.lexsort((place[several], text[several], rank[several]))]
+    fresh = np.ones(len(several), dtype=bool)
+    fresh[1:] = rank[several[1:]] != rank[several[:-1]]
+    chosen[rank[several[fresh]]] = several[fresh]
+    return chosen, rank
+
+
 class Levels:
     """Sorted tables of ``key, group, text, place`` with the earliest place of each key."""
 
@@ -53,44 +72,42 @@ class Levels:
     @staticmethod
     def _merged(tables: list[np.ndarray]) -> np.ndarray:
         every = np.concatenate(tables)
-        every = every[np.lexsort((every["place"], every["text"], every["key"]))]
-        first = np.ones(len(every), dtype=bool)
-        first[1:] = every["key"][1:] != every["key"][:-1]
-        return every[first]
+        return every[earliest(every["key"].copy(), every["text"], every["place"])[0]]
 
 
 ENTRY = np.dtype([("key", "<u8"), ("group", "<u8"), ("text", "<i8"), ("place", "<i8")])
-SENT = np.dtype([("key", "<u8"), ("group", "<u8"), ("row", "<u2"), ("place", "<u4")])
+#: An entry on its way to its share, of an anchor and of a string, which is its own group.
+ANCHOR = np.dtype([("key", "<u8"), ("group", "<u8"), ("row", "<u2"), ("place", "<u4")])
+STRING = np.dtype([("group", "<u8"), ("row", "<u2"), ("place", "<u4")])
 FOUND = np.dtype([("row", "<u2"), ("place", "<u4"), ("what", "u1")])
 
 
-def _entries(rows: pa.Table, i: int) -> tuple[np.ndarray, np.ndarray]:
-    sent = np.frombuffer(rows["entries"][i].as_py(), SENT)
+def _entries(rows: pa.Table, i: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    sent = np.frombuffer(rows["entries"][i].as_py(), kind)
     texts = np.frombuffer(rows["texts"][i].as_py(), np.int64)
     out = np.empty(len(sent), ENTRY)
-    for name in ("key", "group", "place"):
-        out[name] = sent[name]
+    out["key"], out["group"], out["place"] = sent[kind.names[0]], sent["group"], sent["place"]
     out["text"] = texts[sent["row"]]
     return sent, out
 
 
-def _looked_up(rows: pa.Table) -> pa.Table:
+def _looked_up(rows: pa.Table, kind: np.dtype) -> pa.Table:
     """Look all entries of one share up among themselves."""
+    if rows["part"][0].as_py() < 0:
+        return rows.select(["batch", "keys", "entries"]).rename_columns(["batch", "keys", "found"])
     levels = Levels()
     for i in range(len(rows)):
-        levels.add(_entries(rows, i)[1])
+        levels.add(_entries(rows, i, kind)[1])
     index = levels.whole()
     group, which, count = np.unique(index["group"], return_inverse=True, return_counts=True)
     several = count[which] > 1
     found = []
     for i in range(len(rows)):
-        sent, own = _entries(rows, i)
+        sent, own = _entries(rows, i, kind)
         at = np.searchsorted(index["key"], own["key"])
         first = (index["text"][at] == own["text"]) & (index["place"][at] == own["place"])
         what = np.where(first, np.where(several[at], EDGE, 0), SEEN).astype(np.uint8)
-        told = np.empty(np.count_nonzero(what), FOUND)
-        told["row"], told["place"], told["what"] = (x[what > 0] for x in (sent["row"], sent["place"], what))
-        found.append(told.tobytes())
+        found.append(_told(*(x[what > 0] for x in (sent["row"], sent["place"], what))))
     return pa.table({"batch": rows["batch"], "keys": rows["keys"], "found": pa.array(found, pa.binary())})
 
 
@@ -120,27 +137,46 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[Rolling, np.ndarray
     return rolling, row[start[first]], anchor[start[first]], start[first], start[last]
 
 
-def _dealt(find: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], parts: int) -> Callable:
-    """Deal the entries ``row, place, key, group`` of each batch out by group."""
+def _told(row: np.ndarray, place: np.ndarray, what: np.ndarray | int) -> bytes:
+    told = np.empty(len(row), FOUND)
+    told["row"], told["place"], told["what"] = row, place, what
+    return told.tobytes()
+
+
+def _dealt(find: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], parts: int, kind: np.dtype) -> Callable:
+    """Deal the entries ``row, place, key, group`` of each batch out by group.
+
+    Only the earliest entry of a key is sent.  The others have been seen within the
+    batch, which a row with a negative part says.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in sliced(batches, 2, BATCH_BYTES):
             row, place, key, group = find(batch)
-            entries = np.empty(len(row), SENT)
-            entries["row"], entries["place"], entries["key"], entries["group"] = row, place, key, group
+            numbers = batch.column(1).to_numpy()
+            first, rank = earliest(key, numbers[row], place)
+            first = first[rank]
+            sent = (numbers[row] == numbers[row[first]]) & (place == place[first])
+            seen = _told(row[~sent], place[~sent], SEEN)
+            row, place, key, group = (x[sent] for x in (row, place, key, group))
+            entries = np.empty(len(row), kind)
+            entries[kind.names[0]], entries["group"], entries["row"], entries["place"] = key, group, row, place
             part = (mix(group) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             entries, cuts = entries[order], np.searchsorted(part[order], np.arange(parts + 1))
             used = np.flatnonzero(np.diff(cuts))
-            keys, texts = (batch.column(i).to_numpy().astype(np.int64).tobytes() for i in (0, 1))
+            keys, texts = batch.column(0).to_numpy().tobytes(), numbers.tobytes()
+            parcels = [entries[cuts[p] : cuts[p + 1]].tobytes() for p in used]
+            if seen:
+                used, parcels = np.append(used, -1 - number % parts), [*parcels, seen]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(used),
                     pa.array([number] * len(used), pa.int64()),
                     pa.array([keys] * len(used), pa.binary()),
                     pa.array([texts] * len(used), pa.binary()),
-                    pa.array([entries[cuts[p] : cuts[p + 1]].tobytes() for p in used], pa.binary()),
+                    pa.array(parcels, pa.binary()),
                 ],
                 ["part", "batch", "keys", "texts", "entries"],
             )
@@ -173,9 +209,9 @@ def _edge_strings(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return row, start - offsets[row], key, key
 
 
-def _lookup(rows: DataFrame, find: Callable, parts: int) -> DataFrame:
-    sent = rows.mapInArrow(_dealt(find, parts), "part long, batch long, keys binary, texts binary, entries binary")
-    told = sent.groupBy("part").applyInArrow(_looked_up, "batch long, keys binary, found binary")
+def _lookup(rows: DataFrame, find: Callable, parts: int, kind: np.dtype) -> DataFrame:
+    sent = rows.mapInArrow(_dealt(find, parts, kind), "part long, batch long, keys binary, texts binary, entries binary")
+    told = sent.groupBy("part").applyInArrow(lambda rows: _looked_up(rows, kind), "batch long, keys binary, found binary")
     return told.groupBy("batch").applyInArrow(_by_text, "key long, found binary").dropDuplicates(["key"])
 
 
@@ -237,11 +273,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.xxhash64(id_col, text_col).alias("key"), number.alias("number"), text.alias("text"), F.col(id_col).alias("doc_id"))
     parts = max(LEAST_PARTS, docs.count() // PART_TEXTS)
-    anchors = stored(_lookup(rows.select("key", "number", "text"), _surroundings, parts), "passage-anchors")
+    anchors = stored(_lookup(rows.select("key", "number", "text"), _surroundings, parts, ANCHOR), "passage-anchors")
     # Both joins deal the texts out alike, so they are shuffled once.
     texts = rows.hint("merge")
     marked = texts.join(anchors.withColumnRenamed("found", "anchors"), "key")
-    strings = _lookup(marked.select("key", "number", "text", "anchors"), _edge_strings, parts).withColumnRenamed("found", "strings")
+    strings = _lookup(marked.select("key", "number", "text", "anchors"), _edge_strings, parts, STRING).withColumnRenamed("found", "strings")
     whole = texts.join(anchors.withColumnRenamed("found", "anchors"), "key", "left").join(strings, "key", "left")
     kind = docs.schema[id_col].dataType.simpleString()
     return whole.select("doc_id", "text", "anchors", "strings").mapInArrow(
