@@ -12,37 +12,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
+# Escapes that stand for one character by number; a surrogate is no character.
+NUMBERED_ESCAPE = (
+    r"x[0-9a-fA-F]{2}"
+    r"|u(?![dD][89a-fA-F])[0-9a-fA-F]{4}"
+    r"|U(?:0000(?![dD][89a-fA-F])|000[1-9a-fA-F]|0010)[0-9a-fA-F]{4}"
+)
+# Any other character may follow a backslash, but for those that begin a longer escape.
+ESCAPE_PATTERN = rf"\\(?:{NUMBERED_ESCAPE}|[^xuUN])"
 # One field of a list literal: a single- or double-quoted string with backslash
 # escapes, or a number (optional sign, digits, optional fraction and exponent).
 FIELD_PATTERN = (
-    r"'(?:[^'\\]|\\[\s\S])*+'"
-    r'|"(?:[^"\\]|\\[\s\S])*+"'
+    rf"'(?:[^'\\]|{ESCAPE_PATTERN})*+'"
+    rf'|"(?:[^"\\]|{ESCAPE_PATTERN})*+"'
     r"|[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 )
-LIST_PATTERN = rf"^\[\s*+(?:(?:{FIELD_PATTERN})(?:\s*+,\s*+(?:{FIELD_PATTERN}))*+)?\s*+\]$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+# A missing value, in messages whose producer and consumer agree on it.
+MISSING = "None"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # Header dict literal: {'table': T, 'cols': [...], 'dtype': {col: type}}.
+_TEXT = rf"(?:'(?:[^'\\]|{ESCAPE_PATTERN})*+'|\"(?:[^\"\\]|{ESCAPE_PATTERN})*+\")\s*+"
+_TEXTS = rf"\[\s*+(?:{_TEXT}(?:,\s*+{_TEXT})*+)?\]"
+_PAIRS = rf"\{{\s*+(?:{_TEXT}:\s*+{_TEXT}(?:,\s*+{_TEXT}:\s*+{_TEXT})*+)?\}}"
+_ITEM = rf"{_TEXT}:\s*+(?:{_TEXT}|{_TEXTS}|{_PAIRS})\s*+"
+HEADER_PATTERN = rf"^\{{\s*+{_ITEM}(?:,\s*+{_ITEM})*+\}}\z"
 HEADER_SCHEMA = "struct<table:string, cols:array<string>, dtype:map<string,string>>"
 # Column types a header may declare, as the Spark types they create.
 HEADER_TYPES = {"int64": "bigint", "Int64": "bigint", "float64": "double", "object": "string"}
 
 
-def list_fields(value: Column) -> Column:
+def list_fields(value: Column, missing: bool = False) -> Column:
     """The raw field tokens of a well-formed list literal, else null."""
-    tokens = F.regexp_extract_all(value, F.lit(FIELD_PATTERN), 0)
-    return F.when(value.rlike(LIST_PATTERN), tokens)
+    field = f"{FIELD_PATTERN}|{MISSING}" if missing else FIELD_PATTERN
+    whole = rf"^\[\s*+(?:(?:{field})(?:\s*+,\s*+(?:{field}))*+)?\s*+\]\z"
+    return F.when(value.rlike(whole), F.regexp_extract_all(value, F.lit(field), 0))
+
+
+_PIECE_PATTERN = rf"\\(?:{NUMBERED_ESCAPE}|[0-7]{{1,3}}|[\s\S])|[^\\]+"
+_CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "a": "\a", "b": "\b", "f": "\f", "v": "\v", "\n": ""}
+
+
+def _unescape_piece(piece: Column) -> Column:
+    """One escape as the text it stands for; other text, and a backslash before any other character, stay."""
+    after = F.substring(piece, 2, 1)
+    by_number = F.when(after.isin("x", "u", "U"), F.substring(piece, F.lit(3), F.length(piece))).when(
+        after.between("0", "7"), F.conv(F.substring(piece, F.lit(2), F.length(piece)), 8, 16)
+    )
+    character = F.decode(F.unhex(F.lpad(by_number, 8, "0")), "UTF-32")
+    out = F.when(~piece.startswith("\\"), piece).when(after.isin("\\", "'", '"'), after)
+    for name, text in _CONTROL_ESCAPES.items():
+        out = out.when(after == name, F.lit(text))
+    return out.when(by_number.isNotNull(), character).otherwise(piece)
 
 
 def _unescape(body: Column) -> Column:
-    # \xNN is a Python escape the Java unescaper lacks; rewrite it as \u00NN first,
-    # only where the backslash itself is not escaped.
-    hexed = F.regexp_replace(body, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
-    return F.when(
-        body.contains("\\"),
-        F.call_function("reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeJava"), hexed),
-    ).otherwise(body)
+    pieces = F.regexp_extract_all(body, F.lit(_PIECE_PATTERN), 0)
+    return F.when(body.contains("\\"), F.array_join(F.transform(pieces, _unescape_piece), "")).otherwise(body)
 
 
 def is_quoted(token: Column) -> Column:
@@ -56,9 +83,9 @@ def field_text(token: Column) -> Column:
 
 
 def typed_field(token: Column, spark_type: str) -> Column:
-    """A field converted to a column type, or null when it does not fit the type."""
+    """A field converted to a column type, or null when it is missing or does not fit the type."""
     if spark_type == "string":
-        return field_text(token)
+        return F.when(token != MISSING, field_text(token))
     if spark_type == "bigint":
         return F.when(token.rlike(INTEGER_PATTERN), token.try_cast("bigint"))
     if spark_type == "double":
@@ -73,37 +100,43 @@ _TOKEN_PATTERNS = {
 }
 
 
-def row_pattern(schema: StructType) -> str:
+def row_pattern(schema: StructType, missing: bool = False) -> str:
     """One regular expression accepting exactly the list literals that decode into ``schema``."""
+    empty = f"|{MISSING}" if missing else ""
     sep = r"\s*+,\s*+"
-    fields = sep.join(_TOKEN_PATTERNS[_type_name(f.dataType)] for f in schema.fields)
-    return rf"^\[\s*+{fields}\s*+\]$"
+    fields = sep.join(f"(?:{_TOKEN_PATTERNS[_type_name(f.dataType)]}{empty})" for f in schema.fields)
+    return rf"^\[\s*+{fields}\s*+\]\z"
 
 
-def row_valid(value: Column, schema: StructType) -> Column:
+def row_valid(value: Column, schema: StructType, missing: bool = False) -> Column:
     """True when a list literal decodes into ``schema``: one regex, plus a range check
-    on integers long enough to overflow a bigint."""
-    shaped = value.rlike(row_pattern(schema))
-    in_range = F.when(value.rlike(r"[0-9]{19}"), _typed_not_null(value, schema)).otherwise(F.lit(True))
+    on integers long enough to overflow a bigint.  ``missing`` accepts missing values."""
+    shaped = value.rlike(row_pattern(schema, missing))
+    in_range = F.when(value.rlike(r"[0-9]{19}"), _typed_not_null(value, schema, missing)).otherwise(F.lit(True))
     return F.coalesce(shaped & in_range, F.lit(False))
 
 
-def _typed_not_null(value: Column, schema: StructType) -> Column:
-    tokens = list_fields(value)
+def _typed_not_null(value: Column, schema: StructType, missing: bool) -> Column:
+    tokens = list_fields(value, missing)
     ok = F.lit(True)
     for i, f in enumerate(schema.fields):
-        ok = ok & typed_field(F.get(tokens, i), _type_name(f.dataType)).isNotNull()
+        token = F.get(tokens, i)
+        ok = ok & ((token == MISSING) | typed_field(token, _type_name(f.dataType)).isNotNull())
     return ok
 
 
-def decode_columns(df: DataFrame, value: str, schema: StructType, keep: list[str]) -> DataFrame:
+def decode_columns(
+    df: DataFrame, value: str, schema: StructType, keep: list[str], missing: bool = False
+) -> DataFrame:
     """``keep`` columns, ``valid`` and the typed ``schema`` columns (null when invalid).
 
     The field tokens are extracted once per row in an inner projection and the
     typed columns read them from there.
     """
     tokenized = df.select(
-        *keep, row_valid(F.col(value), schema).alias("valid"), list_fields(F.col(value)).alias("_tokens")
+        *keep,
+        row_valid(F.col(value), schema, missing).alias("valid"),
+        list_fields(F.col(value), missing).alias("_tokens"),
     )
     typed = [
         F.when(F.col("valid"), typed_field(F.get(F.col("_tokens"), i), _type_name(f.dataType))).alias(f.name)
@@ -138,7 +171,7 @@ def encode_field(c: Column, dtype) -> Column:
     else:
         # Doubles cast to text with enough digits to parse back to the same bits.
         text = c.cast("string")
-    return F.coalesce(text, F.lit("None"))
+    return F.coalesce(text, F.lit(MISSING))
 
 
 def encode_list(schema: StructType) -> Column:
@@ -158,7 +191,9 @@ def header_literal(table: str, schema: StructType) -> str:
 def parse_header(value: Column) -> Column:
     """The header struct (table, cols, dtype) of a dict literal, null when malformed."""
     parsed = F.from_json(value, HEADER_SCHEMA, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-    return F.when(parsed["table"].isNotNull() & parsed["cols"].isNotNull(), parsed)
+    named = parsed["table"].isNotNull() & parsed["cols"].isNotNull() & parsed["dtype"].isNotNull()
+    typed = F.forall(parsed["cols"], lambda c: F.element_at(parsed["dtype"], c).isin(*HEADER_TYPES))
+    return F.when(value.rlike(HEADER_PATTERN) & named & typed, parsed)
 
 
 def header_type(dtype_name: Column) -> Column:

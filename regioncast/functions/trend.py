@@ -25,6 +25,8 @@ def moment_aggregates(x: Column, y: Column) -> list[Column]:
         F.stddev_pop(x).alias("sd_x"),
         F.stddev_pop(y).alias("sd_y"),
         F.covar_pop(x, y).alias("cov_xy"),
+        # Merged deviations of equal values need not come out as exactly 0, equal extremes do.
+        ((F.min(x) == F.max(x)) | (F.min(y) == F.max(y))).alias("constant"),
     ]
 
 
@@ -34,6 +36,7 @@ def slope_intercept(
     sd_x: Column,
     sd_y: Column,
     cov_xy: Column,
+    constant: Column,
     reg: float = REG_PARAM,
     alpha: float = ELASTIC_NET_PARAM,
 ) -> tuple[Column, Column]:
@@ -45,7 +48,7 @@ def slope_intercept(
     # Rounded so that 0.3 and 0.8 give exactly 0.24 and 0.06, free of binary noise.
     l1 = round(reg * alpha, 12)
     l2 = round(reg * (1.0 - alpha), 12)
-    degenerate = (sd_x == 0) | (sd_y == 0)
+    degenerate = constant | (sd_x == 0) | (sd_y == 0)
     z = F.when(~degenerate, cov_xy / sd_x)
     shrunk = F.greatest(F.abs(z) - F.lit(l1), F.lit(0.0))
     raw = F.signum(z) * shrunk / (sd_x * (F.lit(1.0) + F.lit(l2) / sd_y))

@@ -30,7 +30,7 @@ def fit_long_series(
     x = F.col("time_passed").cast("double")
     moments = usable.groupBy(*keys).agg(*moment_aggregates(x, F.col("y")))
     slope, intercept = slope_intercept(
-        F.col("mean_x"), F.col("mean_y"), F.col("sd_x"), F.col("sd_y"), F.col("cov_xy"), reg, alpha
+        F.col("mean_x"), F.col("mean_y"), F.col("sd_x"), F.col("sd_y"), F.col("cov_xy"), F.col("constant"), reg, alpha
     )
     return moments.select(*keys, "n_rows", slope.alias("slope"), intercept.alias("intercept"))
 

@@ -7,6 +7,8 @@ and returns a lazy DataFrame of what it stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,11 +73,11 @@ def feed_tag(spark: SparkSession, path: str) -> str:
 def compute_models_run(store: TableStore, run_id: int | None = None) -> DataFrame:
     """Fit every region and metric over the stored stats and store the run's documents.
 
-    ``run_id`` defaults to an id of the stats contents, so rerunning on unchanged
-    stats replaces the same run instead of adding copies.  Earlier runs stay.
+    Without a ``run_id`` every call is a run of its own, also over unchanged stats.
+    A given id replaces an earlier run of that id, so a retry adds nothing twice.
     """
     if run_id is None:
-        run_id = store.state_id()
+        run_id = stable_id(uuid.uuid4().hex)
     stats = store.read("stats", keep_partitions=True).drop("batch")
     store.write_models(forecast.model_records(stats), run_id)
     return store.read_run(run_id)
@@ -98,25 +100,26 @@ def daily_update(
     cleaned = cleaning.clean_stats(feeds.read_bulletin_feed(spark, latest_path, fmt))
     appended = store.append("stats", cleaned, tag)
     if appended > 0 and retrain:
-        compute_models_run(store, stable_id(tag, str(store.current_generation())))
+        compute_models_run(store, stable_id(tag))
     return store.read("stats", keep_partitions=True).where(F.col("batch") == tag).select(
         *cleaned.columns
     )
 
 
-def daily_run(spark: SparkSession, store: TableStore, latest_path: str, fmt: str = "parquet") -> DataFrame:
+def daily_run(
+    spark: SparkSession, store: TableStore, latest_path: str, fmt: str = "parquet", run_id: int | None = None
+) -> DataFrame:
     """The scheduled run: append the latest-day feed, refit, store and return the run's models.
 
-    The run id comes from the feed's identity, so a rerun after a failure adds
+    The run id comes from the feed's identity unless it is given, so a rerun after a failure adds
     neither stats rows nor documents twice.  An empty feed returns no rows.
     """
     tag = feed_tag(spark, latest_path)
     cleaned = cleaning.clean_stats(feeds.read_bulletin_feed(spark, latest_path, fmt))
     appended = store.append("stats", cleaned, tag)
-    run_id = stable_id(tag, str(store.current_generation()))
     if appended == 0:
         return store.read_models().limit(0)
-    return compute_models_run(store, run_id)
+    return compute_models_run(store, stable_id(tag) if run_id is None else run_id)
 
 
 def sql_query(spark: SparkSession, store: TableStore, sql: str, args: dict | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regioncast.operators import cleaning, forecast, population, series
+from regioncast.operators import cleaning, forecast, outlook, population, series
 from regioncast.sources import feeds
 
 
@@ -175,3 +175,20 @@ def models_by_metric(spark: SparkSession, data_dir: str, metric: str = "deaths")
 
 def models_by_region(spark: SparkSession, data_dir: str, region_id: int = 3) -> DataFrame:
     return forecast.models_by_region(model_docs(spark, data_dir), region_id)
+
+
+# ---- reports ------------------------------------------------------------------
+
+def weekly_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases of the past seven days per 100,000 inhabitants, by region and day."""
+    return outlook.weekly_incidence(history_stats(spark, data_dir), region_population(spark, data_dir))
+
+
+def zone_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-point forecasts of all regions added up by zone."""
+    return outlook.zone_outlook(history_stats(spark, data_dir), region_population(spark, data_dir))
+
+
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast errors by region, metric and horizon over every day of the history."""
+    return outlook.backtest_forecasts(history_stats(spark, data_dir))

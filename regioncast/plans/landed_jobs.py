@@ -7,6 +7,8 @@ functions can be rerun: every write is keyed and rewrites its own folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regioncast.plans import jobs
@@ -81,3 +83,15 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_for(spark, "sql_query", data_dir)
     _bootstrap(spark, store, data_dir)
     return jobs.sql_query(spark, store, REGION_SUMMARY_SQL, {"min_region": 0})
+
+
+def model_runs_with_fixed_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two refits and a repeated daily run under given ids, on a store of their own; all its documents."""
+    store = store_for(spark, f"model_runs-{uuid.uuid4().hex}", data_dir)
+    latest = table_path(data_dir, "bulletin_latest")
+    _bootstrap(spark, store, data_dir)
+    jobs.compute_models_run(store, run_id=1)
+    jobs.daily_run(spark, store, latest, run_id=2)
+    jobs.compute_models_run(store, run_id=3)
+    jobs.daily_run(spark, store, latest, run_id=2)
+    return store.read_models()

@@ -214,13 +214,6 @@ UNION ALL SELECT 'age', CAST(count(*) AS BIGINT) FROM area_population"""
 
 DAILY_UPDATE = _clean_select("bulletin_latest")
 
-# Through the topic, age rows with a missing count cannot be carried (the row
-# decoder rejects bare words), so only complete age rows are stored.
-BOOTSTRAP_THROUGH_TOPIC_COUNTS = f"""SELECT 'stats' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM bulletin_history
-UNION ALL SELECT 'regions', CAST(count(*) AS BIGINT) FROM ({REGION_POPULATION})
-UNION ALL SELECT 'age', CAST(count(*) AS BIGINT) FROM area_population
-          WHERE males IS NOT NULL AND females IS NOT NULL AND total IS NOT NULL"""
-
 LATEST_ROW = f"""WITH {STATS_CTE}
 SELECT * EXCLUDE (obs_date) FROM dated
 WHERE obs_date IS NOT NULL

@@ -8,12 +8,14 @@ rerun resumes from the saved progress and returns the same tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regioncast.operators import cleaning, population
 from regioncast.plans.landed import history_stats, latest_feed, population_feed, table_path
-from regioncast.schemas import STATS_SCHEMA
+from regioncast.schemas import MESSAGE_SCHEMA, STATS_SCHEMA
 from regioncast.sources.store import TableStore, default_store_root, stable_id
 from regioncast.functions.literals import encode_list
 from regioncast.streaming import loads, protocol
@@ -83,7 +85,8 @@ def publish_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned latest-day rows as stats messages, closed by a compute marker."""
     latest = cleaning.clean_stats(latest_feed(spark, data_dir))
-    return _published(spark, "publish_increment", data_dir, protocol.increment_load(latest, load_id=1))
+    load_id = protocol.next_load_id(_messages(spark, data_dir))
+    return _published(spark, "publish_increment", data_dir, protocol.increment_load(latest, load_id))
 
 
 # ---- streaming ingest ----------------------------------------------------------
@@ -142,11 +145,26 @@ def bootstrap_through_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     published = _published(spark, "bootstrap_through_topic", data_dir, _bootstrap_messages(spark, data_dir))
     topic = f"{root}/topic"
     protocol.as_topic_messages(published, 0, 0, "1970-01-01 00:00:00").write.mode("overwrite").parquet(topic)
-    ingest = MessageIngest(spark, f"{root}/consumer")
+    ingest = MessageIngest(spark, f"{root}/consumer", missing=True)
     ingest.run(topic, available_now=True)
     return _table_counts(spark, ingest)
 
 
+def daily_run_through_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap a topic of its own, publish the latest day into it and return the model run that this starts."""
+    root = _root(spark, f"daily_run_through_topic-{uuid.uuid4().hex}", data_dir)
+    topic = f"{root}/topic"
+    protocol.as_topic_messages(_bootstrap_messages(spark, data_dir), 0, 0, "1970-01-01 00:00:00").write.parquet(topic)
+    ingest = MessageIngest(spark, f"{root}/consumer", missing=True)
+    ingest.run(topic, available_now=True)
+    sent = spark.read.schema(MESSAGE_SCHEMA).parquet(topic)
+    load_id, offset = protocol.next_load_id(sent), sent.agg(F.max("log_offset") + 1).first()[0]
+    increment = protocol.increment_load(cleaning.clean_stats(latest_feed(spark, data_dir)), load_id)
+    protocol.as_topic_messages(increment, 0, offset, "1970-01-02 00:00:00").write.mode("append").parquet(topic)
+    ingest.run(topic, available_now=True)
+    return ingest.models().where(F.col("run_id") == load_id).drop("topic_partition")
+
+
 def file_stream_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed latest-day bulletin files picked up as a stream, cleaned and appended to stats."""
     store = TableStore(spark, _root(spark, "file_stream_bulletins", data_dir))

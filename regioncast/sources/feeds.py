@@ -24,6 +24,23 @@ def check_same_columns(found: StructType, declared: StructType, what: str) -> No
         raise FeedSchemaError(f"{what}: landed columns {got} do not match the declared {want}")
 
 
+def distinct_layouts(spark: SparkSession, paths: list[str]) -> list[StructType]:
+    """The different column layouts among all Parquet files of some files or folders.
+
+    Footers are read in parallel by the Parquet library; only one file of each
+    layout is then opened by Spark.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    files = jvm.java.util.ArrayList()
+    for name in spark.read.parquet(*paths).inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        files.add(path.getFileSystem(conf).getFileStatus(path))
+    examples = {}
+    for footer in jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(conf, files):
+        examples.setdefault(footer.getParquetMetadata().getFileMetaData().getSchema().toString(), footer.getFile().toString())
+    return [spark.read.parquet(path).schema for path in examples.values()]
+
+
 def _read_csv(spark: SparkSession, path: str, schema: StructType, enforce_names: bool) -> DataFrame:
     # Notes hold commas, quotes and newlines, so records may span lines.
     return (
@@ -37,6 +54,12 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType, enforce_names:
     )
 
 
+def check_bulletin_files(spark: SparkSession, paths: list[str]) -> None:
+    """Fail if any landed file has other columns than declared: Spark would read a missing one as nulls."""
+    for layout in distinct_layouts(spark, paths):
+        check_same_columns(layout, RAW_BULLETIN_SCHEMA, ", ".join(paths))
+
+
 def read_bulletin_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw bulletin rows exactly as landed, with the declared 30-column schema.
 
@@ -45,7 +68,7 @@ def read_bulletin_feed(spark: SparkSession, path: str, fmt: str = "parquet") ->
     declared names by Spark itself (``enforceSchema=false``).
     """
     if fmt == "parquet":
-        check_same_columns(spark.read.parquet(path).schema, RAW_BULLETIN_SCHEMA, path)
+        check_bulletin_files(spark, [path])
         return spark.read.schema(RAW_BULLETIN_SCHEMA).parquet(path)
     if fmt == "csv":
         return _read_csv(spark, path, RAW_BULLETIN_SCHEMA, enforce_names=True)
@@ -65,6 +88,9 @@ def name_population_columns(raw: DataFrame) -> DataFrame:
 def read_population_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw population rows with the twelve positional names; no fill, no dedup."""
     if fmt == "parquet":
+        layouts = distinct_layouts(spark, [path])
+        for layout in layouts[1:]:
+            check_same_columns(layout, layouts[0], path)
         return name_population_columns(spark.read.parquet(path))
     if fmt == "csv":
         # Raw header names play no part, only the column count does.

@@ -32,7 +32,10 @@ from regioncast.schemas import MODEL_SCHEMA, TABLE_SCHEMAS
 STORE_ROOT_CONF = "spark.regioncast.store.root"
 # Folder layout version of stores made under the shared folder; a layout change
 # gets a new version so stores written by older code are never misread.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
+
+# Rows that one task writes, about.
+ROWS_PER_WRITER = 2_000_000
 
 
 def default_store_root(spark: SparkSession, name: str) -> str:
@@ -98,13 +101,14 @@ class TableStore:
     def _write(self, table: str, df: DataFrame, generation: int, tag: str) -> int:
         out = df.select(*TABLE_SCHEMAS[table].fieldNames())
         if table == "stats":
-            # Range-partition on (day, region): each task writes a few day folders, and
-            # a day larger than one task is split by region instead of landing whole
-            # on one writer.  An explicit count keeps adaptive coalescing from
-            # funnelling every day folder through a single writer task.
-            writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            # Range-partition on (day, region, row): each task writes a few day folders,
+            # and a large day, a large region of a day and the undated rows are split
+            # over several tasks.  The number of tasks follows the number of rows; an
+            # explicit one keeps adaptive coalescing from funnelling every day folder
+            # through a single writer task.
+            writers = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), df.count() // ROWS_PER_WRITER)
             out = out.withColumn("obs_date", parse_date(F.col("date"))).repartitionByRange(
-                writers, "obs_date", "region_id"
+                writers, "obs_date", "region_id", F.xxhash64(*out.columns)
             )
         # Counted on the way out, after the range sampling pass, so the count is exact.
         observed = Observation(f"{table}-{tag}")

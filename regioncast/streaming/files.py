@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regioncast.operators.cleaning import clean_stats
 from regioncast.schemas import RAW_BULLETIN_SCHEMA, STATS_SCHEMA
-from regioncast.sources.feeds import check_same_columns
+from regioncast.sources.feeds import check_bulletin_files
 from regioncast.sources.store import TableStore
 from regioncast.streaming.ingest import stream_path
 
@@ -35,8 +35,8 @@ class BulletinFileStream:
         One row per file of the micro-batch reaches the driver.
         """
         files = [r.f for r in batch.select(F.input_file_name().alias("f")).distinct().collect() if r.f]
-        for path in files:
-            check_same_columns(self.spark.read.parquet(path).schema, RAW_BULLETIN_SCHEMA, path)
+        if files:
+            check_bulletin_files(self.spark, files)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         if self.check_files:

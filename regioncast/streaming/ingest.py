@@ -50,6 +50,8 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 # Every this many micro-batches the per-load summaries are consolidated.
 SNAPSHOT_EVERY = 50
+# Landed topic files taken by one micro-batch, so that the first one is not the whole topic.
+FILES_PER_BATCH = 200
 
 
 class MessageIngest:
@@ -57,9 +59,13 @@ class MessageIngest:
 
     # Offsets per staging folder of one topic partition.
     OFFSET_BUCKET = 1_000_000
+    # Neighbouring offsets that one task stages.
+    OFFSETS_PER_TASK = 100_000
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, missing: bool = False):
+        """``missing`` stores rows with missing values, for topics whose producer writes them."""
         self.spark = spark
+        self.missing = missing
         self.root = root.rstrip("/")
         jvm = spark._jvm
         self._jpath = jvm.org.apache.hadoop.fs.Path
@@ -246,7 +252,10 @@ class MessageIngest:
         )
         new = msgs.join(earlier.select("topic_partition", "log_offset"), ["topic_partition", "log_offset"], "left_anti")
         (
-            new.withColumn("offset_bucket", F.floor(F.col("log_offset") / F.lit(self.OFFSET_BUCKET)).cast("bigint"))
+            # Runs of neighbouring offsets share a task and are written in order.
+            new.repartition("topic_partition", F.floor(F.col("log_offset") / F.lit(self.OFFSETS_PER_TASK)))
+            .sortWithinPartitions("topic_partition", "log_offset")
+            .withColumn("offset_bucket", F.floor(F.col("log_offset") / F.lit(self.OFFSET_BUCKET)).cast("bigint"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -259,7 +268,7 @@ class MessageIngest:
         buckets = self._stage(batch, batch_id)
         new = self._staged_read(self._bucket_paths(buckets, batch_id)).select(*MESSAGE_SCHEMA.fieldNames())
         # Decoding checks run once per message; summaries and rejects share them.
-        classified = protocol.classify(new).persist()
+        classified = protocol.classify(new, self.missing).persist()
         try:
             self._write_batch(loads.load_parts(classified, classified=True), "load_parts", batch_id)
             self._write_batch(protocol.rejects(classified, classified=True), "rejects", batch_id)
@@ -269,9 +278,13 @@ class MessageIngest:
         # Load status has one row per load; it is reused below, so keep it in memory.
         before = self.status(upto=batch_id - 1).where(F.col("applied")).select(*loads.LOAD_KEYS)
         after = self.status(upto=batch_id).persist()
-        newly = (
-            after.where(F.col("applied")).select(*loads.LOAD_KEYS).join(before, loads.LOAD_KEYS, "left_anti").persist()
+        applied = after.where(F.col("applied")).select(*loads.LOAD_KEYS)
+        # A load that arrives after later ones changes what those build on, so they are
+        # stored and fitted again together with it.  One row per topic partition.
+        since = applied.join(before, loads.LOAD_KEYS, "left_anti").groupBy("topic_partition").agg(
+            F.min("load_id").alias("since")
         )
+        newly = applied.join(since, "topic_partition").where("load_id >= since").drop("since").persist()
         try:
             if not newly.isEmpty():
                 self._store_loads(newly, after, batch_id)
@@ -308,7 +321,7 @@ class MessageIngest:
         staged = candidates.select(*MESSAGE_SCHEMA.fieldNames()).join(newly, loads.LOAD_KEYS, "left_semi").persist()
         try:
             for table in TABLE_SCHEMAS:
-                rows = protocol.decoded_table_rows(staged, table, extra=loads.LOAD_KEYS)
+                rows = protocol.decoded_table_rows(staged, table, loads.LOAD_KEYS, self.missing)
                 if table == "stats":
                     # Stamp each row with its load's segment (a join of this batch's
                     # loads only); day-ordered files let model runs skip row groups
@@ -362,7 +375,7 @@ class MessageIngest:
 
     # ---- the stream -----------------------------------------------------------
 
-    def run(self, topic_path: str, available_now: bool = True, max_files_per_trigger: int | None = None,
+    def run(self, topic_path: str, available_now: bool = True, max_files_per_trigger: int | None = FILES_PER_BATCH,
             processing_time: str | None = None):
         """Start (or resume) consuming ``topic_path``; progress lives under the store root.
 

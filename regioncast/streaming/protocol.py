@@ -37,18 +37,21 @@ def _per_key(key: Column, by_table: dict[str, Column]) -> Column:
     return out
 
 
-def row_validity(key: Column, value: Column) -> Column:
+def row_validity(key: Column, value: Column, missing: bool = False) -> Column:
     """True when a row message's value decodes into the table its key names."""
-    valid = _per_key(key, {t: literals.row_valid(value, s) for t, s in TABLE_SCHEMAS.items()})
+    valid = _per_key(key, {t: literals.row_valid(value, s, missing) for t, s in TABLE_SCHEMAS.items()})
     return F.coalesce(valid, F.lit(False))
 
 
-def classify(messages: DataFrame) -> DataFrame:
-    """Messages with ``is_row`` (key names a table) and ``valid`` (row decodes for it)."""
+def classify(messages: DataFrame, missing: bool = False) -> DataFrame:
+    """Messages with ``is_row`` (key names a table) and ``valid`` (row decodes for it).
+
+    ``missing`` accepts rows with missing values, which other producers' messages must not have.
+    """
     key = F.col("msg_key")
     is_row = F.coalesce(key.isin(*ROW_KEYS), F.lit(False))
     return messages.withColumn("is_row", is_row).withColumn(
-        "valid", is_row & row_validity(key, F.col("msg_value"))
+        "valid", is_row & row_validity(key, F.col("msg_value"), missing)
     )
 
 
@@ -58,10 +61,12 @@ def decode_rows(messages: DataFrame, table: str = "stats") -> DataFrame:
     return literals.decode_columns(rows, "msg_value", TABLE_SCHEMAS[table], ["topic_partition", "log_offset"])
 
 
-def decoded_table_rows(messages: DataFrame, table: str, extra: list[str] = ()) -> DataFrame:
+def decoded_table_rows(
+    messages: DataFrame, table: str, extra: list[str] = (), missing: bool = False
+) -> DataFrame:
     """Only the valid rows of one table, typed, keeping the ``extra`` message columns."""
     rows = messages.where(F.col("msg_key") == table)
-    decoded = literals.decode_columns(rows, "msg_value", TABLE_SCHEMAS[table], list(extra))
+    decoded = literals.decode_columns(rows, "msg_value", TABLE_SCHEMAS[table], list(extra), missing)
     return decoded.where(F.col("valid")).drop("valid")
 
 
@@ -185,6 +190,11 @@ def bootstrap_loads(regions: DataFrame, stats: DataFrame, age: DataFrame, first_
     )
 
 
+def next_load_id(messages: DataFrame) -> int:
+    """The first load id that no message of a topic uses yet."""
+    return (messages.agg(F.max("load_id")).first()[0] or 0) + 1
+
+
 def increment_load(stats_rows: DataFrame, load_id: int) -> DataFrame:
     """A daily increment: one stats message per row, then a compute marker.
 

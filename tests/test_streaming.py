@@ -135,16 +135,13 @@ def test_bootstrap_through_the_topic_stores_the_tables(spark, scratch_dir):
     published = protocol.bootstrap_loads(tables["regions"], tables["stats"], tables["age"])
     topic = os.path.join(scratch_dir, "topic")
     protocol.as_topic_messages(published, 0, 0, "2024-01-01 00:00:00").write.parquet(topic)
-    ingest = MessageIngest(spark, os.path.join(scratch_dir, "store"))
+    ingest = MessageIngest(spark, os.path.join(scratch_dir, "store"), missing=True)
     ingest.run(topic)
     for name, want in tables.items():
-        if name == "age":
-            # A missing count cannot travel in a row message; such rows are rejected.
-            want = want.dropna()
         got = ingest.table(name)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert ingest.models().count() == 0
-    assert ingest.rejects().count() == population.age_table(pop).count() - tables["age"].dropna().count()
+    assert ingest.rejects().count() == 0
 
 
 def test_file_stream_rejects_a_file_with_other_columns(spark, scratch_dir):
