@@ -42,6 +42,8 @@ SAMPLE, SAMPLE_CHARS = 10_000, 100_000
 LIFT, SIGMAS, FEATURES = 3.0, 3.3, 500
 
 STEM = 4
+#: Toxic texts of the sample that a feature stands in, at least.
+LEAST_TEXTS = 3
 
 _KEPT = np.zeros(256, dtype=bool)
 _KEPT[[*b"0123456789abcdefghijklmnopqrstuvwxyz'", *range(128, 256)]] = True
@@ -149,8 +151,16 @@ def fit(docs: DataFrame, labels: DataFrame, folds: int = 5, id_col: str = "doc_i
     votes = np.array(rows["votes"].to_pylist(), dtype=float)
     toxic = posteriors(np.column_stack([votes, label]))
     words = rows["words"].combine_chunks()
-    owner = np.repeat(np.arange(len(rows)), np.diff(words.offsets.to_numpy()))
-    vocabulary, word = np.unique(words.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(words.offsets.to_numpy()))
+    word = words.flatten().to_numpy().view(np.uint64)
+    # A feature stands in several toxic texts; the many other words needn't be counted.
+    vocabulary, n = np.unique(word[toxic[owner] > 0.5], return_counts=True)
+    vocabulary = vocabulary[n >= LEAST_TEXTS]
+    if not len(vocabulary):
+        return ToxicityModel(vocabulary, np.zeros(0), -5.0)
+    place = np.minimum(np.searchsorted(vocabulary, word), len(vocabulary) - 1)
+    found = vocabulary[place] == word
+    word, owner = place[found], owner[found]
     in_toxic = np.bincount(word, toxic[owner], minlength=len(vocabulary))
     in_clean = np.bincount(word, 1 - toxic[owner], minlength=len(vocabulary))
     share = toxic.mean()
