@@ -10,12 +10,15 @@ when the markers overtake their rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regioncast.functions import literals
 from regioncast.schemas import MESSAGE_SCHEMA, TABLE_SCHEMAS
+from regioncast.sources.store import default_store_root
 
 ROW_KEYS = list(TABLE_SCHEMAS)
 MARKER_KEYS = ["finish", "compute"]
@@ -124,12 +127,15 @@ def rejects(messages: DataFrame, classified: bool = False) -> DataFrame:
 def with_row_index(df: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Add consecutive row numbers without funnelling rows through one task.
 
-    Rows are numbered inside their partition; a per-partition count (one row per
-    input partition, so its size is bounded by the partition count) supplies each
-    partition's offset.  Rows are sorted inside each partition first, so a
-    partition recomputed after a lost executor numbers its rows the same way.
+    The rows are written once, in the shared folder, with their task and their place
+    in it.  A count per task (one row each, so its size is bounded by the number of
+    tasks) gives each task's offset.  What was written never changes, so all readers
+    and retries see the same numbers.
     """
-    tagged = df.sortWithinPartitions(*df.columns).withColumn("_mid", F.monotonically_increasing_id())
+    path = f"{default_store_root(df.sparkSession, 'numbered')}/{uuid.uuid4().hex}"
+    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     part = F.shiftright(F.col("_mid"), 33)
     within = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -154,9 +160,7 @@ def _table_schema(df: DataFrame, table: str) -> StructType:
 def table_load(df: DataFrame, table: str, load_id: int) -> DataFrame:
     """One header load: header (seq 0), one message per row, then the finish marker."""
     schema = _table_schema(df, table)
-    # Number the typed rows, then encode: the counting pass never builds the text.
-    numbered = with_row_index(df.select(*schema.fieldNames()), "seq", start=1)
-    rows = numbered.select("seq", literals.encode_list(schema).alias("msg_value"))
+    rows = with_row_index(df.select(literals.encode_list(schema).alias("msg_value")), "seq", start=1)
     spark = df.sparkSession
     header = spark.createDataFrame(
         [(table, load_id, 0, "info", literals.header_literal(table, schema), None)],
@@ -202,8 +206,7 @@ def increment_load(stats_rows: DataFrame, load_id: int) -> DataFrame:
     no messages.
     """
     schema = _table_schema(stats_rows, "stats")
-    numbered = with_row_index(stats_rows.select(*schema.fieldNames()), "seq", start=0)
-    rows = numbered.select("seq", literals.encode_list(schema).alias("msg_value"))
+    rows = with_row_index(stats_rows.select(literals.encode_list(schema).alias("msg_value")), "seq", start=0)
     body = rows.select(
         F.lit(load_id).cast("bigint").alias("load_id"),
         "seq",
