@@ -29,6 +29,8 @@ from regioncast.llm.wordhash import mix, sliced, text_bytes
 BATCH_BYTES = 8 << 20
 PART_TEXTS = 8_000
 LEAST_PARTS = 32
+#: Stands for a null id.
+BEFORE_ALL = -(1 << 63)
 #: What a look-up says of an entry: it stands earlier, or the same anchor stands in other surroundings.
 SEEN, EDGE = 1, 2
 
@@ -269,17 +271,18 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     empty.  Rows that repeat an id and a text are one text.  Other columns are
     ignored; an empty table gives no rows.
     """
-    number: Column = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
+    number: Column = F.coalesce(F.col(id_col).cast("long"), F.lit(BEFORE_ALL))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.xxhash64(id_col, text_col).alias("key"), number.alias("number"), text.alias("text"), F.col(id_col).alias("doc_id"))
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("key"), number.alias("number"), text.alias("text"))
     parts = max(LEAST_PARTS, docs.count() // PART_TEXTS)
     anchors = stored(_lookup(rows.select("key", "number", "text"), _surroundings, parts, ANCHOR), "passage-anchors")
-    # Both joins deal the texts out alike, so they are shuffled once.
+    # Both joins take the same columns of the texts, so these are shuffled once for both.
     texts = rows.hint("merge")
     marked = texts.join(anchors.withColumnRenamed("found", "anchors"), "key")
     strings = _lookup(marked.select("key", "number", "text", "anchors"), _edge_strings, parts, STRING).withColumnRenamed("found", "strings")
     whole = texts.join(anchors.withColumnRenamed("found", "anchors"), "key", "left").join(strings, "key", "left")
     kind = docs.schema[id_col].dataType.simpleString()
-    return whole.select("doc_id", "text", "anchors", "strings").mapInArrow(
+    doc_id = F.when(F.col("number") != BEFORE_ALL, F.col("number")).cast(kind).alias("doc_id")
+    return whole.select(doc_id, "text", "anchors", "strings").mapInArrow(
         _removed, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary"
     )
