@@ -26,7 +26,8 @@ from regioncast.llm.anchors import GRAM, LENGTH, Rolling, anchor_of
 from regioncast.llm.shared import stored
 from regioncast.llm.wordhash import mix, sliced, text_bytes
 
-BATCH_BYTES = 8 << 20
+#: Just under a power of two, the size of the tables of powers that a worker keeps for the rolling hashes.
+BATCH_BYTES = (4 << 20) - 2
 PART_TEXTS = 8_000
 LEAST_PARTS = 32
 #: Stands for a null id.
@@ -219,7 +220,7 @@ def _lookup(rows: DataFrame, find: Callable, parts: int, kind: np.dtype) -> Data
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut out what stands earlier: spans and the bytes that are left."""
-    for batch in sliced(batches, 1):
+    for batch in sliced(batches, 1, BATCH_BYTES):
         data, offsets = text_bytes(batch.column(1))
         known = batch.column(2).is_valid().to_numpy(zero_copy_only=False)
         spans, kept = [], []
