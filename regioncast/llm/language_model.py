@@ -39,11 +39,11 @@ ADDED = 0.1
 #: Words with a share of their own in p(w).
 FREQUENT = 1 << 17
 #: Texts for each part; a part holds the pairs of about as many texts.
-PART_TEXTS = 6_000
+PART_TEXTS = 4_500
 LEAST_PARTS = 32
 #: The token that ends a text and is the context of the next one's first word.
 END = np.uint64(0x0123456789ABCDEF)
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 #: Steps of a quantised natural logarithm.
 STEPS = 4096.0
 
