@@ -38,7 +38,8 @@ SIZES = [1, 2, 4, 8, 16, 32, 64]
 BANDS = 32
 CONTAINED = 0.8
 #: Words of a text: runs of letters, digits, dots and hyphens within; case and other marks don't matter.
-WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+#: The last quantifier is possessive: a greedy one would use up the stack on a very long word.
+WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*+"
 
 
 def shingles_of(text: Column) -> Column:
