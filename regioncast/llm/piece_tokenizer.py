@@ -29,6 +29,8 @@ from regioncast.llm.wordhash import sliced
 
 SPACE = "▁"
 CACHED_PARTS = 250_000
+#: Longer parts, such as whole lines in scripts without spaces, hardly recur.
+LONGEST_CACHED = 64
 SPACED_PART = re.compile(f"{SPACE}*[^{SPACE}]*")
 
 
@@ -61,12 +63,16 @@ class Parts(dict):
             self.clear()
         ids = self.older.get(part)
         if ids is None:
-            if len(part) > 1 and part[-2:] not in self.touching:
-                # Mostly punctuation after a word: no piece holds both, so each has its own ids.
-                ids = self[part[:-1]] + array("i", self.encode(part[-1])).tobytes()
+            # Mostly punctuation after a word: no piece holds both, so each has its own ids.
+            end = len(part)
+            while end > 1 and part[end - 2 : end] not in self.touching:
+                end -= 1
+            if end < len(part):
+                ids = self[part[:end]] + b"".join(array("i", self.encode(x)).tobytes() for x in part[end:])
             else:
                 ids = array("i", self.encode(self.prefix + part)).tobytes()
-        self[part] = ids
+        if len(part) <= LONGEST_CACHED:
+            self[part] = ids
         return ids
 
 
