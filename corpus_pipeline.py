@@ -40,8 +40,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each component of near copies."""
-    return _kept(docs, near_duplicates(docs))
+    """Keep one document of each component of near copies, which share 80 % of their five-word shingles."""
+    return _kept(docs, near_duplicates(docs, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
