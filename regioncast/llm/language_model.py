@@ -10,8 +10,9 @@ The probability of a word w after a context v is
 
     (pairs(v, w) + STRENGTH * p(w)) / (count(v) + STRENGTH)
 
-where p(w) is the share of w for the most frequent words, and for all others the
-same part of what these leave.
+where p(w) is the probability of w in the base, the model of single words.  The
+counts of the most frequent words are sent to all tasks.  A part gets those of its
+other successors by a join on the word.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ FOLDS = 10
 STRENGTH = 200.0
 #: What the base adds to every count.
 ADDED = 0.1
-#: Words with a share of their own in p(w).
+#: Words whose counts are sent to all tasks.
 FREQUENT = 1 << 17
 #: Texts for each part; a part holds the pairs of about as many texts.
 PART_TEXTS = 4_500
@@ -67,28 +68,62 @@ def token_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 class Words:
-    """Counts and shares of the most frequent tokens, and the share of any other."""
+    """The counts of the most frequent tokens, and what turns counts into probabilities."""
 
     def __init__(self, token: np.ndarray, n: np.ndarray, total: int, distinct: int, parts: int):
         order = np.argsort(token)
         self.token, self.n = token[order], n[order]
-        self.share = self.n / (total + 1)
-        self.other = (total - self.n.sum() + 1) / (total + 1) / (distinct - len(token) + 1)
+        self.mass = total + ADDED * (distinct + 1)
         # Contexts with more than a quarter of a part's tokens are dealt out by successor as well.
         self.hot = self.token[self.n * 4 * parts > total]
-        short, first = np.unique(self.token.astype(np.uint32), return_index=True)
-        self.short, self.short_share = short, self.share[first]
+        self.short, first = np.unique(self.token.astype(np.uint32), return_index=True)
+        self.short_n = self.n[first]
 
     def count(self, token: np.ndarray) -> np.ndarray:
         """The counts of hot contexts."""
         return self.n[np.searchsorted(self.token, token)]
 
-    def shares(self, successor: np.ndarray) -> np.ndarray:
-        """p(w) by the lower half of the hash."""
-        if not len(self.short):
-            return np.full(len(successor), self.other)
-        at = np.minimum(np.searchsorted(self.short, successor), len(self.short) - 1)
-        return np.where(self.short[at] == successor, self.short_share[at], self.other)
+    def rare(self, token: np.ndarray) -> np.ndarray:
+        """Which tokens have their counts elsewhere."""
+        return ~np.isin(token.astype(np.uint32), self.short)
+
+    def shares(self, successor: np.ndarray, rare: np.ndarray, rare_n: np.ndarray) -> np.ndarray:
+        """p(w) by the lower half of the hash, given the counts of the rare tokens among the successors."""
+        short, first = np.unique(np.concatenate([self.short, rare.astype(np.uint32)]), return_index=True)
+        n = np.zeros(len(successor))
+        if len(short):
+            at = np.minimum(np.searchsorted(short, successor), len(short) - 1)
+            n = np.where(short[at] == successor, np.concatenate([self.short_n, rare_n])[first][at], 0)
+        return (n + ADDED) / self.mass
+
+
+def _placed(column: pa.Array, words: Words, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each token of the texts as a context, its successor and its part, and the row offsets."""
+    context, rows = tokens(column)
+    following = np.append(context[1:], END)
+    following[rows[1:] - 1] = END
+    spread = context + mix(following & np.uint64(0xFFFFFFFF))
+    return context, following, mix(np.where(np.isin(context, words.hot), spread, context)) % np.uint64(parts), rows
+
+
+def _rare_counts(docs: DataFrame, every: DataFrame, shared: Broadcast, parts: int, text_col: str) -> DataFrame:
+    """The training counts of the successors in each part that are not among the most frequent: ``part, token, n``."""
+
+    def successors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        for batch in sliced(batches, 0, BATCH_BYTES):
+            _, following, part, _ = _placed(batch.column(0), words, parts)
+            rare = words.rare(following)
+            following, part = following[rare], part[rare]
+            order = np.lexsort((following, part))
+            following, part = following[order], part[order]
+            new = np.ones(len(part), dtype=bool)
+            new[1:] = (following[1:] != following[:-1]) | (part[1:] != part[:-1])
+            columns = [pa.array(x[new].view(np.int64)) for x in (part, following)]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "token"])
+
+    needed = docs.select(text_col).mapInArrow(successors, "part long, token long")
+    return needed.join(every.hint("merge"), "token").select("part", "token", "n")  # the words grow with the texts
 
 
 def _dealt(docs: DataFrame, shared: Broadcast, parts: int, id_col: str, text_col: str) -> DataFrame:
@@ -103,14 +138,10 @@ def _dealt(docs: DataFrame, shared: Broadcast, parts: int, id_col: str, text_col
         number, words = TaskContext.get().partitionId() << 32, shared.value
         for batch in sliced(batches, 2, BATCH_BYTES):
             held = batch.column(1).to_numpy(zero_copy_only=False)
-            context, rows = tokens(batch.column(2))
-            following = np.append(context[1:], END).astype(np.uint32)
-            following[rows[1:] - 1] = END.astype(np.uint32)
+            context, following, part, rows = _placed(batch.column(2), words, parts)
             text = np.repeat(np.arange(len(held), dtype=np.uint16), np.diff(rows))
-            place = np.where(np.isin(context, words.hot), context + mix(following.astype(np.uint64)), context)
-            part = mix(place) % np.uint64(parts)
             order = np.lexsort((context, part))
-            context, following, text = context[order], following[order], text[order]
+            context, following, text = context[order], following[order].astype(np.uint32), text[order]
             cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
             out = [(-1 - number % parts, held.tobytes(), b"", np.diff(rows).tobytes(), b"", b"")]
             for p in np.flatnonzero(np.diff(cuts)):
@@ -156,14 +187,19 @@ class Trie:
         self.count = count
         self.seen = np.round(-np.log(n / (count[pairs >> np.uint64(32)] + STRENGTH)) * STEPS).astype(np.uint32)
 
-    def log10(self, context: np.ndarray, successor: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each context in training, and the logarithm of each successor's probability."""
+    def log10(
+        self, context: np.ndarray, successor: np.ndarray, share: np.ndarray, words: Words
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each context in training, and the logarithm of each successor's probability.
+
+        ``share`` is p(w) of each successor.
+        """
         rank = self.contexts.find(context)
         count = np.zeros(len(context), dtype=np.int64)
         count[rank >= 0] = self.count[rank[rank >= 0]]
         hot = np.isin(context, words.hot)
         count[hot] = words.count(context[hot])
-        chance = STRENGTH * words.shares(successor) / (count + STRENGTH)
+        chance = STRENGTH * share / (count + STRENGTH)
         known = np.flatnonzero(rank >= 0)
         at = self.pairs.find(rank[known].astype(np.uint64) << np.uint64(32) | successor[known])
         chance[known[at >= 0]] += np.exp(self.seen[at[at >= 0]] / -STEPS)
@@ -174,7 +210,7 @@ def _column(rows: pa.Table, name: str, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x, kind) for x in rows[name].to_pylist()]
 
 
-def _part_sums(rows: pa.Table, words: Words) -> pa.Table:
+def _part_sums(rows: pa.Table, rare: pa.Table, words: Words) -> pa.Table:
     """Known tokens and logarithms of base and model, summed over one part, for the texts of each batch."""
     if rows["part"][0].as_py() < 0:
         return rows.select(["batch", "ids", "held", "counts"])
@@ -183,7 +219,8 @@ def _part_sums(rows: pa.Table, words: Words) -> pa.Table:
     context = np.repeat(np.concatenate(_column(rows, "contexts", np.uint64)), counts)
     successor = np.concatenate(_column(rows, "successors", np.uint32))
     training = ~np.concatenate([h[t] for h, t in zip(held, texts, strict=True)])
-    count, score = Trie(context[training], successor[training], words).log10(context, successor, words)
+    share = words.shares(successor, rare["token"].to_numpy(), rare["n"].to_numpy())
+    count, score = Trie(context[training], successor[training], words).log10(context, successor, share, words)
     base, sums, at = np.log10(count + ADDED), [], 0
     for h, t in zip(held, texts, strict=True):
         own = slice(at, at + len(t))
@@ -237,8 +274,9 @@ def language_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sums = (
         _dealt(docs, shared, parts, id_col, text_col)
         .groupBy("part")
+        .cogroup(_rare_counts(docs, every, shared, parts, text_col).groupBy("part"))
         .applyInArrow(
-            lambda rows: _part_sums(rows, shared.value), f"batch long, ids array<{kind}>, held binary, counts binary"
+            lambda rows, rare: _part_sums(rows, rare, shared.value), f"batch long, ids array<{kind}>, held binary, counts binary"
         )
     )
     scored = sums.groupBy("batch").applyInArrow(
