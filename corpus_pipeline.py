@@ -9,8 +9,9 @@ stored rows and never repeats an earlier one.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regioncast.llm.exact_dedup import exact_duplicates
@@ -22,11 +23,18 @@ from regioncast.llm.shared import stored
 from regioncast.llm.toxicity import without_toxic
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents with a verdict to keep them."""
-    kept = verdicts.filter("kept").select(F.col("doc_id").alias("_kept_id"))
-    # Merge at every size: the kept ids grow with the documents.
-    return docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written once so that it stays the same: ids can repeat or be null."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    """One row of each group (``_row, group``): the one with the least or largest id, a null id only if all are null."""
+    missing = F.col("doc_id").isNull()
+    rank = F.struct((missing if choose is F.min else ~missing).alias("order"), "doc_id", "_row")
+    # Merge at every size: the rows grow with the documents.
+    chosen = groups.join(rows.select("_row", "doc_id").hint("merge"), "_row").groupBy("group").agg(choose(rank).alias("best"))
+    return rows.join(chosen.select("best._row").hint("merge"), "_row", "left_semi").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,12 +44,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _kept(docs, exact_duplicates(docs))
+    rows = _numbered(docs)
+    found = exact_duplicates(rows, id_col="_row")
+    return _one_of_each(rows, found.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group")), F.max)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each component of near copies, which share 80 % of their five-word shingles."""
-    return _kept(docs, near_duplicates(docs, percent=80))
+    rows = _numbered(docs)
+    found = near_duplicates(rows, percent=80, id_col="_row")
+    return _one_of_each(rows, found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")), F.min)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

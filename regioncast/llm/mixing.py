@@ -29,6 +29,18 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def document_unit(id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> Column:
+    """What is taken or left as one: rows with the same id, source and size; without an id, the same text as well."""
+    source = F.col(source_col).cast("string")
+    return F.xxhash64(
+        id_col,
+        source.isNull(),
+        F.coalesce(source, F.lit("")),
+        word_count(F.col(text_col)),
+        F.when(F.col(id_col).isNull(), F.xxhash64(text_col)),  # a null leaves the hash as it is
+    )
+
+
 def document_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     source = F.col(source_col).cast("string")
     return docs.select(
@@ -36,6 +48,7 @@ def document_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         source.isNull().alias("source_missing"),
         F.coalesce(source, F.lit("")).alias("source_name"),
         word_count(F.col(text_col)).alias("size"),
+        document_unit(id_col, text_col, source_col).alias("unit"),
     )
 
 
@@ -147,30 +160,15 @@ def rounded(units: DataFrame, seed: int = 7, block: int = BLOCK) -> DataFrame:
         level += 1
 
 
-def mixed_copies(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-    most_repeats: int = MOST_REPEATS,
-    seed: int = 7,
+def _unit_copies(
+    docs: DataFrame, id_col: str, text_col: str, source_col: str, most_repeats: int, seed: int
 ) -> DataFrame:
-    """How many copies of each document the mix takes.
-
-    Returns one row for each row of ``docs``: ``doc_id, source_missing,
-    source_name, size, source_size, target, copies``.  The same input and seed
-    give the same mix.  A null source is a source of its own; null and empty
-    texts have no words and never count toward a target.  Rows that repeat an id
-    within a source, with equally many words, get the same number of copies.
-    Other columns are ignored; an empty table gives no rows.
-    """
+    """The columns of ``mixed_copies`` and the unit of each row."""
     sizes = stored(document_sizes(docs, id_col, text_col, source_col), "mixing-sizes")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = stored(source_targets(sizes, most_repeats).withColumn("rate", rate), "mixing-targets")
-    unit = F.xxhash64("doc_id", *SOURCE, "size").alias("unit")
-    wanted = sizes.select("*", unit)
     units = (
-        wanted.filter(F.col("size") > 0)
+        sizes.filter(F.col("size") > 0)
         .groupBy(*SOURCE, "unit")
         .agg(F.sum("size").cast("double").alias("mass"))
         .join(targets, SOURCE)
@@ -179,18 +177,44 @@ def mixed_copies(
     taken = rounded(units, seed).filter("taken").select("unit", F.lit(1).alias("extra"))
     copies = F.floor("rate").cast("long") + F.coalesce("extra", F.lit(0))
     return (
-        wanted.join(targets, SOURCE)
+        sizes.join(targets, SOURCE)
         .join(taken, "unit", "left")
-        .select("doc_id", *SOURCE, "size", "source_size", "target", copies.alias("copies"))
+        .select("doc_id", *SOURCE, "size", "source_size", "target", copies.alias("copies"), "unit")
     )
 
 
-def mix(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with their own columns.
+def mixed_copies(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    most_repeats: int = MOST_REPEATS,
+    seed: int = 7,
+) -> DataFrame:
+    """How many copies of each document the mix takes.
 
-    An id stands for one document here: ids must be unique in ``docs``.
+    Returns one row for each row of ``docs``: ``doc_id, source_missing,
+    source_name, size, source_size, target, copies``.  The same input and seed
+    give the same mix.  A null source is a source of its own; null and empty
+    texts have no words and never count toward a target.  Rows that repeat an id
+    within a source, with equally many words, get the same number of copies; so
+    do rows without an id that have the same text.  Other columns are ignored; an
+    empty table gives no rows.
     """
-    id_col = options.get("id_col", "doc_id")
-    copies = mixed_copies(docs, **options).filter("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    taken = docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    return _unit_copies(docs, id_col, text_col, source_col, most_repeats, seed).drop("unit")
+
+
+def mix(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    most_repeats: int = MOST_REPEATS,
+    seed: int = 7,
+) -> DataFrame:
+    """The rows of the mix, each as often as ``mixed_copies`` takes it, with their own columns."""
+    copies = _unit_copies(docs, id_col, text_col, source_col, most_repeats, seed).filter("copies > 0")
+    # Once for each unit, however many rows it has.
+    copies = copies.groupBy(F.col("unit").alias("_unit")).agg(F.max("copies").cast("int").alias("_copies"))
+    taken = docs.withColumn("_unit", document_unit(id_col, text_col, source_col)).join(copies, "_unit")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
