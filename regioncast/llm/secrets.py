@@ -2,8 +2,8 @@
 
 A password assignment, an access key id or a long hexadecimal number is reported
 wherever it stands.  A less typical token says little alone.  It is reported when
-the other parts of a credential, an account identifier and an endpoint, start
-within the same stretch of text.
+the other parts of a credential start within the same stretch of text: an access key
+id, which needs nothing but its secret, or an account name and an endpoint.
 
 Everything is built from DataFrame functions and runs inside the JVM.
 """
@@ -27,8 +27,9 @@ BASE = {
 LEAST_VALUE = 6
 #: A token of letters and digits, too plain to report on its own.
 WEAK = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}"
-#: What completes a weak token to a credential that someone could use.
-IDENTIFIER = r"""(?i:\b(?:user(?:name)?|login|account|client_?id|access_?key_?id))["']?\x20*[:=]\x20*["']?[^\s"']+"""
+#: What completes a weak token to a credential that someone could use: a key id alone, or an identifier with an endpoint.
+KEY_ID = r"""(?i:access_?key_?id)["']?\x20*[:=]\x20*["']?[^\s"']+"""
+IDENTIFIER = r"""(?i:\b(?:user(?:name)?|login|account|client_?id))["']?\x20*[:=]\x20*["']?[^\s"']+"""
 ENDPOINT = r"""(?i:\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://)[^\s"'<>]+"""
 #: Parts of one credential start at most so many characters apart.
 SCOPE = 400
@@ -62,7 +63,7 @@ def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
 
 
 def linked(found: DataFrame) -> DataFrame:
-    """The weak tokens that have an identifier and an endpoint within their scope: ``row, weak``.
+    """The weak tokens with a key id, or an identifier and an endpoint, within their scope: ``row, linked``.
 
     One ordered pass over the parts of each text finds what lies within the
     interval around each token, without pairing them.
@@ -72,7 +73,7 @@ def linked(found: DataFrame) -> DataFrame:
         return F.transform(column, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(part).alias("part")))
 
     parts = (
-        found.filter((F.size("weak") > 0) & (F.size("endpoint") > 0))
+        found.filter((F.size("weak") > 0) & (F.size("endpoint") + F.size("access") + F.size("key_id") > 0))
         .select(
             "row",
             F.inline(
@@ -80,15 +81,16 @@ def linked(found: DataFrame) -> DataFrame:
                     tagged("weak", "weak"),
                     tagged("endpoint", "endpoint"),
                     tagged("identifier", "identifier"),
-                    tagged("access", "identifier"),
+                    tagged("access", "key_id"),
+                    tagged("key_id", "key_id"),
                 )
             ),
         )
     )
     near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
     complete = parts.withColumns(
-        {part: F.count(F.when(F.col("part") == part, 1)).over(near) for part in ("identifier", "endpoint")}
-    ).filter("part = 'weak' and identifier > 0 and endpoint > 0")
+        {part: F.count(F.when(F.col("part") == part, 1)).over(near) for part in ("key_id", "identifier", "endpoint")}
+    ).filter("part = 'weak' and (key_id > 0 or identifier > 0 and endpoint > 0)")
     return complete.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("linked"))
 
 
@@ -110,6 +112,7 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         spans(text, BASE["access"]).alias("access"),
         spans(text, BASE["hex"]).alias("hex"),
         spans(text, WEAK).alias("weak"),
+        spans(text, KEY_ID).alias("key_id"),
         spans(text, IDENTIFIER).alias("identifier"),
         spans(text, ENDPOINT).alias("endpoint"),
     )
