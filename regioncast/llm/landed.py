@@ -8,6 +8,7 @@ columns (ids, counts and digests) that is easy to store and compare.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from regioncast.llm.piece_tokenizer import decoded, encoded
 from regioncast.llm.quality import quality
 from regioncast.llm.repeated_passages import without_repeats
 from regioncast.llm.secrets import listed, secrets
+from regioncast.llm.shared import shared_folder
+from regioncast.llm.token_files import read_tokens, tokenised, write_tokens
 from regioncast.llm.toxicity import toxicity
 
 
@@ -105,3 +108,14 @@ def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def token_places(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where the token ids of every document stand in the corpus, and their checksum, as read back from token files.
+
+    ``tokenizer_file`` defaults to the 49,408-word BPE definition in the folder named by TOKENIZER_DIR.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = f"{shared_folder(spark)}/llm-tables/token-files-{uuid.uuid4().hex}"
+    write_tokens(tokenised(table(spark, data_dir, "documents"), tokenizer_file, end_id=1), path)
+    return read_tokens(spark, path).select("doc_id", "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
