@@ -8,6 +8,9 @@ this file.  Examples::
         --history /landing/history.parquet --population /landing/population.parquet
     python -m regioncast daily-run --store hdfs:///warehouse/regioncast --latest /landing/latest/
     python -m regioncast forecast --store hdfs:///warehouse/regioncast --out /serving/forecast
+    python -m regioncast publish-tables --topic /landing/topic \\
+        --history /landing/history.parquet --population /landing/population.parquet
+    python -m regioncast publish-latest --topic /landing/topic --latest /landing/latest/
     python -m regioncast ingest --store hdfs:///warehouse/stream --topic /landing/topic --every "1 minute"
 """
 
@@ -21,6 +24,7 @@ from regioncast.operators import forecast
 from regioncast.plans import jobs
 from regioncast.sources.store import TableStore
 from regioncast.streaming.ingest import MessageIngest
+from regioncast.streaming.producer import TopicProducer
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,10 +47,20 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("forecast", help="write 14-point curves of the stored stats' series")
     s.add_argument("--store", required=True)
     s.add_argument("--out", required=True)
+    s = sub.add_parser("publish-tables", help="publish regions, stats and age into the message topic")
+    s.add_argument("--topic", required=True)
+    s.add_argument("--history", required=True)
+    s.add_argument("--population", required=True)
+    s.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    s = sub.add_parser("publish-latest", help="publish the latest-day rows, which start a model run")
+    s.add_argument("--topic", required=True)
+    s.add_argument("--latest", required=True)
+    s.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     s = sub.add_parser("ingest", help="consume the message topic into the stream store")
     s.add_argument("--store", required=True)
     s.add_argument("--topic", required=True)
     s.add_argument("--every", default=None, help="processing-time trigger; drain and stop when absent")
+    s.add_argument("--missing", action="store_true", help="the topic's rows may hold missing values, as published here")
     return p
 
 
@@ -54,12 +68,18 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"regioncast-{args.command}").getOrCreate()
     if args.command == "ingest":
-        query = MessageIngest(spark, args.store).run(
+        query = MessageIngest(spark, args.store, missing=args.missing).run(
             args.topic, available_now=args.every is None, processing_time=args.every
         )
         if args.every is not None:
             query.awaitTermination()
         return
+    if args.command == "publish-tables":
+        TopicProducer(spark, args.topic).publish_tables(args.history, args.population, args.format)
+        return
+    if args.command == "publish-latest":
+        TopicProducer(spark, args.topic).publish_latest(args.latest, args.format)
+        return
     store = TableStore(spark, args.store)
     if args.command in ("bootstrap", "refresh"):
         run = jobs.bootstrap_load if args.command == "bootstrap" else jobs.full_refresh

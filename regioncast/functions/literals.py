@@ -27,8 +27,9 @@ FIELD_PATTERN = (
     rf'|"(?:[^"\\]|{ESCAPE_PATTERN})*+"'
     r"|[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 )
-# A missing value, in messages whose producer and consumer agree on it.
+# A missing value and numbers that are not finite, in messages whose producer and consumer agree on them.
 MISSING = "None"
+NOT_FINITE = "NaN|-?Infinity"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
@@ -45,7 +46,7 @@ HEADER_TYPES = {"int64": "bigint", "Int64": "bigint", "float64": "double", "obje
 
 def list_fields(value: Column, missing: bool = False) -> Column:
     """The raw field tokens of a well-formed list literal, else null."""
-    field = f"{FIELD_PATTERN}|{MISSING}" if missing else FIELD_PATTERN
+    field = f"{FIELD_PATTERN}|{MISSING}|{NOT_FINITE}" if missing else FIELD_PATTERN
     whole = rf"^\[\s*+(?:(?:{field})(?:\s*+,\s*+(?:{field}))*+)?\s*+\]\z"
     return F.when(value.rlike(whole), F.regexp_extract_all(value, F.lit(field), 0))
 
@@ -89,7 +90,7 @@ def typed_field(token: Column, spark_type: str) -> Column:
     if spark_type == "bigint":
         return F.when(token.rlike(INTEGER_PATTERN), token.try_cast("bigint"))
     if spark_type == "double":
-        return F.when(token.rlike(NUMBER_PATTERN), token.try_cast("double"))
+        return F.when(token.rlike(rf"{NUMBER_PATTERN}|^(?:{NOT_FINITE})\z"), token.try_cast("double"))
     raise ValueError(f"unsupported field type {spark_type!r}")
 
 
@@ -102,9 +103,11 @@ _TOKEN_PATTERNS = {
 
 def row_pattern(schema: StructType, missing: bool = False) -> str:
     """One regular expression accepting exactly the list literals that decode into ``schema``."""
+    extra = {"double": f"|{MISSING}|{NOT_FINITE}"} if missing else {}
     empty = f"|{MISSING}" if missing else ""
     sep = r"\s*+,\s*+"
-    fields = sep.join(f"(?:{_TOKEN_PATTERNS[_type_name(f.dataType)]}{empty})" for f in schema.fields)
+    kinds = [_type_name(f.dataType) for f in schema.fields]
+    fields = sep.join(f"(?:{_TOKEN_PATTERNS[kind]}{extra.get(kind, empty)})" for kind in kinds)
     return rf"^\[\s*+{fields}\s*+\]\z"
 
 
@@ -165,7 +168,7 @@ def _quoted(text: Column) -> Column:
 
 
 def encode_field(c: Column, dtype) -> Column:
-    """One value as list-literal text; a missing value is written ``None``."""
+    """One value as list-literal text; a missing value is written ``None``, others ``NaN``, ``Infinity`` or ``-Infinity``."""
     if isinstance(dtype, StringType):
         text = _quoted(c)
     else:

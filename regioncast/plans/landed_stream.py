@@ -13,14 +13,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regioncast.__main__ import main
 from regioncast.operators import cleaning, population
 from regioncast.plans.landed import history_stats, latest_feed, population_feed, table_path
-from regioncast.schemas import MESSAGE_SCHEMA, STATS_SCHEMA
+from regioncast.schemas import STATS_SCHEMA
 from regioncast.sources.store import TableStore, default_store_root, stable_id
 from regioncast.functions.literals import encode_list
 from regioncast.streaming import loads, protocol
 from regioncast.streaming.files import BulletinFileStream
 from regioncast.streaming.ingest import MessageIngest
+from regioncast.streaming.producer import TopicProducer, published_loads
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,16 +155,21 @@ def bootstrap_through_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_through_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap a topic of its own, publish the latest day into it and return the model run that this starts."""
     root = _root(spark, f"daily_run_through_topic-{uuid.uuid4().hex}", data_dir)
-    topic = f"{root}/topic"
-    protocol.as_topic_messages(_bootstrap_messages(spark, data_dir), 0, 0, "1970-01-01 00:00:00").write.parquet(topic)
-    ingest = MessageIngest(spark, f"{root}/consumer", missing=True)
-    ingest.run(topic, available_now=True)
-    sent = spark.read.schema(MESSAGE_SCHEMA).parquet(topic)
-    load_id, offset = protocol.next_load_id(sent), sent.agg(F.max("log_offset") + 1).first()[0]
-    increment = protocol.increment_load(cleaning.clean_stats(latest_feed(spark, data_dir)), load_id)
-    protocol.as_topic_messages(increment, 0, offset, "1970-01-02 00:00:00").write.mode("append").parquet(topic)
-    ingest.run(topic, available_now=True)
-    return ingest.models().where(F.col("run_id") == load_id).drop("topic_partition")
+    producer, ingest = TopicProducer(spark, f"{root}/topic"), MessageIngest(spark, f"{root}/consumer", missing=True)
+    producer.publish_tables(table_path(data_dir, "bulletin_history"), table_path(data_dir, "area_population"))
+    ingest.run(producer.path, available_now=True)
+    producer.publish_latest(table_path(data_dir, "bulletin_latest"))
+    ingest.run(producer.path, available_now=True)
+    return ingest.models().where(F.col("run_id") == producer.position()[0]).drop("topic_partition")
+
+
+def run_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the producer from the command line, for the tables and then for the latest day; the topic's loads."""
+    topic = f"{_root(spark, f'run_producer-{uuid.uuid4().hex}', data_dir)}/topic"
+    main(["publish-tables", "--topic", topic, "--history", table_path(data_dir, "bulletin_history"),
+          "--population", table_path(data_dir, "area_population")])
+    main(["publish-latest", "--topic", topic, "--latest", table_path(data_dir, "bulletin_latest")])
+    return published_loads(TopicProducer(spark, topic).messages())
 
 
 def file_stream_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:

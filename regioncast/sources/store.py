@@ -32,7 +32,7 @@ from regioncast.schemas import MODEL_SCHEMA, TABLE_SCHEMAS
 STORE_ROOT_CONF = "spark.regioncast.store.root"
 # Folder layout version of stores made under the shared folder; a layout change
 # gets a new version so stores written by older code are never misread.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 # Rows that one task writes, about.
 ROWS_PER_WRITER = 2_000_000

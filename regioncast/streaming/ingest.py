@@ -10,22 +10,25 @@ Each micro-batch:
 3. recomputes load status from the per-load summaries (one row per load, not
    per message; merged from a periodic snapshot plus the batches after it) and
    finds the loads that became applicable;
-4. stores the valid rows of those loads under ``(topic_partition, load_id)``;
-5. fits the model runs those loads trigger, after their rows are stored.
-
-Every write goes to a folder named by the batch id, the load or the run, in
-overwrite mode, so a replayed batch rewrites the same folders and Structured
-Streaming's checkpoint gives exactly-once results without a state store.
-Readers derive the tables from the stored rows and the current load status, so
-a header load that replaces a table hides the older rows without deleting
-anything.
+4. stores the valid rows of those loads, each load once, and records which batch
+   holds it;
+5. fits the model runs that those loads trigger or change, after their rows are
+   stored, and records which batch holds each run's current documents.
+
+Every write goes to a folder named by the batch id, in overwrite mode, so a
+replayed batch rewrites the same folders and Structured Streaming's checkpoint
+gives exactly-once results without a state store.  Readers take the loads that
+make up a table from the current load status and the record, and open only the
+batch folders that hold them.  So a header load that replaces a table hides the
+older rows without deleting anything, and a run whose data vanishes when a load
+arrives late ends up without documents.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
@@ -54,6 +57,27 @@ SNAPSHOT_EVERY = 50
 FILES_PER_BATCH = 200
 
 
+RUN_KEYS = ["topic_partition", "run_id"]
+STREAM_MODEL_SCHEMA = StructType(
+    [f for f in MODEL_SCHEMA.fields if f.name != "run_id"]
+    + [MESSAGE_SCHEMA["topic_partition"], StructField("run_id", LongType())]
+)
+STORED_LOADS_SCHEMA = StructType(
+    [MESSAGE_SCHEMA["topic_partition"], MESSAGE_SCHEMA["load_id"], StructField("stored_in", LongType()),
+     StructField("load_min", DateType()), StructField("load_max", DateType())]
+)
+MODEL_RUNS_SCHEMA = StructType([*STREAM_MODEL_SCHEMA.fields[-2:], StructField("stored_in", LongType())])
+
+
+def _merge_stored_loads(record: DataFrame) -> DataFrame:
+    # Every load is stored by one batch only.
+    return record
+
+
+def _merge_model_runs(record: DataFrame) -> DataFrame:
+    return record.groupBy(*RUN_KEYS).agg(F.max("stored_in").alias("stored_in"))
+
+
 class MessageIngest:
     """Keeps stats, regions and age, rejects, load status and models up to date from a topic."""
 
@@ -151,18 +175,13 @@ class MessageIngest:
             merged = self._merged(name, schema, merge, upto=batch_id)
             merged.write.mode("overwrite").parquet(self._path(f"{name}_snapshots", f"batch_id={batch_id}"))
 
-    @staticmethod
-    def _dates_schema() -> StructType:
-        return StructType(
-            [MESSAGE_SCHEMA["topic_partition"], MESSAGE_SCHEMA["load_id"],
-             StructField("load_min", DateType()), StructField("load_max", DateType())]
-        )
+    def _stored_loads(self, upto: int | None = None) -> DataFrame:
+        """The batch that holds each stored load's rows, and the first and last day of its stats rows."""
+        return self._merged("stored_loads", STORED_LOADS_SCHEMA, _merge_stored_loads, upto)
 
-    @staticmethod
-    def _merge_dates(dates: DataFrame) -> DataFrame:
-        return dates.groupBy(*loads.LOAD_KEYS).agg(
-            F.min("load_min").alias("load_min"), F.max("load_max").alias("load_max")
-        )
+    def _model_runs(self) -> DataFrame:
+        """The batch that holds each run's current documents, of which there may be none."""
+        return self._merged("model_runs", MODEL_RUNS_SCHEMA, _merge_model_runs)
 
     def status(self, upto: int | None = None) -> DataFrame:
         """Load status after all batches (or after batch ``upto``)."""
@@ -183,54 +202,52 @@ class MessageIngest:
         if table == "stats":
             fields += [
                 StructField("obs_date", DateType()),
-                StructField("base_load", LongType()),
-                StructField("contributes", BooleanType()),
             ]
         fields += [MESSAGE_SCHEMA["topic_partition"], MESSAGE_SCHEMA["load_id"]]
         return StructType(fields)
 
-    def stored_rows(self, table: str) -> DataFrame:
-        """Valid rows of every applied load of ``table``, with their load keys."""
-        path = self._path("tables", table)
-        schema = self._stored_schema(table)
-        if not self._exists(path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+    def _batch_rows(self, name: str, schema: StructType, holders: DataFrame) -> DataFrame:
+        """Rows of ``name`` in the batch folders that ``holders`` names (``stored_in``), with that column.
+
+        One number for each batch that holds any of them reaches the driver.
+        """
+        batches = sorted(row.stored_in for row in holders.select("stored_in").distinct().collect())
+        full = StructType([*schema.fields, StructField("stored_in", LongType())])
+        if not batches:
+            return self.spark.createDataFrame([], full)
+        path = self._path(name)
+        rows = self.spark.read.schema(full).option("basePath", path)
+        return rows.parquet(*[f"{path}/stored_in={batch}" for batch in batches])
+
+    def _write_rows(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(self._path(name, f"stored_in={batch_id}"))
+
+    def stored_rows(self, table: str, wanted: DataFrame, upto: int | None = None) -> DataFrame:
+        """Valid rows of the ``wanted`` loads of ``table``, with their load keys."""
+        holders = self._stored_loads(upto).join(wanted, loads.LOAD_KEYS, "left_semi")
+        rows = self._batch_rows(f"tables/{table}", self._stored_schema(table), holders)
+        return rows.drop("stored_in").join(wanted, loads.LOAD_KEYS, "left_semi")
 
     def table(self, table: str) -> DataFrame:
         """The table as the stream has built it so far."""
-        return loads.table_rows(self.stored_rows(table), self.status(), table)
+        current = loads.current_loads(self.status(), table)
+        return self.stored_rows(table, current).select(*TABLE_SCHEMAS[table].fieldNames())
 
     def models(self) -> DataFrame:
         """Model documents of every run the stream triggered."""
-        path = self._path("models")
-        schema = StructType(
-            [f for f in MODEL_SCHEMA.fields if f.name != "run_id"]
-            + [MESSAGE_SCHEMA["topic_partition"], StructField("run_id", LongType())]
-        )
         cols = ["topic_partition", "run_id", "name", "day", "region_id", "intercept", "coefficients", "predictions"]
-        if not self._exists(path):
-            return self.spark.createDataFrame([], schema).select(*cols)
-        stored = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        runs = loads.retrain_runs(self.status()).select("topic_partition", "run_id")
-        return stored.join(runs, ["topic_partition", "run_id"], "left_semi").select(*cols)
+        runs = self._model_runs().join(loads.retrain_runs(self.status()), RUN_KEYS, "left_semi")
+        return self._batch_rows("models", STREAM_MODEL_SCHEMA, runs).join(
+            runs, [*RUN_KEYS, "stored_in"], "left_semi"
+        ).select(*cols)
 
     # ---- one micro-batch ------------------------------------------------------
 
     def _write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self._path(name, f"batch_id={batch_id}"))
 
-    def _buckets(self, ranges) -> list[tuple[int, int]]:
-        out = []
-        for r in ranges:
-            out += [(r.topic_partition, k) for k in range(r.lo // self.OFFSET_BUCKET, r.hi // self.OFFSET_BUCKET + 1)]
-        return out
-
-    def _offset_ranges(self, msgs: DataFrame) -> list:
-        # One row per topic partition in the batch: bounded by the topic's partition count.
-        return msgs.groupBy("topic_partition").agg(
-            F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi")
-        ).collect()
+    def _bucket(self, offset: Column) -> Column:
+        return F.floor(offset / F.lit(self.OFFSET_BUCKET)).cast("bigint")
 
     def _stage(self, batch: DataFrame, batch_id: int) -> list[tuple[int, int]]:
         """Stage the batch's new messages; returns the (partition, bucket) folders it touched.
@@ -239,15 +256,20 @@ class MessageIngest:
         so dropping redelivered copies reads only the buckets this batch touches.
         """
         msgs = protocol.distinct_messages(batch.select(*MESSAGE_SCHEMA.fieldNames()))
-        ranges = self._offset_ranges(msgs)
-        buckets = self._buckets(ranges)
-        if not buckets:
+        # One row for each bucket with a message of this batch.
+        touched = msgs.groupBy("topic_partition", self._bucket(F.col("log_offset")).alias("bucket")).agg(
+            F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi")
+        ).collect()
+        if not touched:
             return []
+        buckets = [(r.topic_partition, r.bucket) for r in touched]
+        known = [r for r in touched if self._exists(self._bucket_paths([(r.topic_partition, r.bucket)])[0])]
         in_range = reduce(
             lambda a, b: a | b,
-            [(F.col("topic_partition") == r.topic_partition) & F.col("log_offset").between(r.lo, r.hi) for r in ranges],
+            [(F.col("topic_partition") == r.topic_partition) & F.col("log_offset").between(r.lo, r.hi) for r in known],
+            F.lit(False),
         )
-        earlier = self._staged_read(self._bucket_paths(buckets)).where(
+        earlier = self._staged_read(self._bucket_paths([(r.topic_partition, r.bucket) for r in known])).where(
             (F.col("batch_id") < F.lit(batch_id)) & in_range
         )
         new = msgs.join(earlier.select("topic_partition", "log_offset"), ["topic_partition", "log_offset"], "left_anti")
@@ -255,7 +277,7 @@ class MessageIngest:
             # Runs of neighbouring offsets share a task and are written in order.
             new.repartition("topic_partition", F.floor(F.col("log_offset") / F.lit(self.OFFSETS_PER_TASK)))
             .sortWithinPartitions("topic_partition", "log_offset")
-            .withColumn("offset_bucket", F.floor(F.col("log_offset") / F.lit(self.OFFSET_BUCKET)).cast("bigint"))
+            .withColumn("offset_bucket", self._bucket(F.col("log_offset")))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -279,21 +301,23 @@ class MessageIngest:
         before = self.status(upto=batch_id - 1).where(F.col("applied")).select(*loads.LOAD_KEYS)
         after = self.status(upto=batch_id).persist()
         applied = after.where(F.col("applied")).select(*loads.LOAD_KEYS)
-        # A load that arrives after later ones changes what those build on, so they are
-        # stored and fitted again together with it.  One row per topic partition.
+        # A load that arrives after later ones changes what those build on, so their runs
+        # are fitted again together with it.  One row per topic partition.
         since = applied.join(before, loads.LOAD_KEYS, "left_anti").groupBy("topic_partition").agg(
             F.min("load_id").alias("since")
         )
         newly = applied.join(since, "topic_partition").where("load_id >= since").drop("since").persist()
         try:
             if not newly.isEmpty():
-                self._store_loads(newly, after, batch_id)
+                unstored = newly.join(self._stored_loads(upto=batch_id - 1), loads.LOAD_KEYS, "left_anti")
+                self._store_loads(unstored, after, batch_id)
                 self._retrain(after, newly, batch_id)
         finally:
             newly.unpersist()
             after.unpersist()
         self._snapshot("load_parts", self._parts_schema(), loads.merge_parts, batch_id)
-        self._snapshot("load_dates", self._dates_schema(), self._merge_dates, batch_id)
+        self._snapshot("stored_loads", STORED_LOADS_SCHEMA, _merge_stored_loads, batch_id)
+        self._snapshot("model_runs", MODEL_RUNS_SCHEMA, _merge_model_runs, batch_id)
 
     def _load_ranges(self, keys: DataFrame, column: str = "load_id"):
         """Filter on the (partition, id range) pairs of ``keys``: one row per topic partition.
@@ -311,67 +335,61 @@ class MessageIngest:
             F.lit(False),
         )
 
-    def _store_loads(self, newly: DataFrame, status: DataFrame, batch_id: int) -> None:
-        """Write the valid rows of newly applied loads under (topic_partition, load_id)."""
-        # Offset ranges of the newly applied loads: one row per load, from the status.
-        spans = status.join(newly, loads.LOAD_KEYS, "left_semi").groupBy("topic_partition").agg(
-            F.min("min_offset").alias("lo"), F.max("max_offset").alias("hi")
-        ).collect()
-        candidates = self._staged_read(self._bucket_paths(self._buckets(spans))).where(self._load_ranges(newly))
-        staged = candidates.select(*MESSAGE_SCHEMA.fieldNames()).join(newly, loads.LOAD_KEYS, "left_semi").persist()
+    def _store_loads(self, unstored: DataFrame, status: DataFrame, batch_id: int) -> None:
+        """Write the valid rows of loads that no earlier batch has stored, and record where they are."""
+        spans = status.join(unstored, loads.LOAD_KEYS, "left_semi")
+        buckets = spans.select(
+            "topic_partition",
+            F.explode(F.sequence(self._bucket(F.col("min_offset")), self._bucket(F.col("max_offset")))).alias("bucket"),
+        ).distinct().collect()
+        paths = self._bucket_paths([(r.topic_partition, r.bucket) for r in buckets])
+        candidates = self._staged_read(paths).where(self._load_ranges(unstored))
+        staged = candidates.select(*MESSAGE_SCHEMA.fieldNames()).join(unstored, loads.LOAD_KEYS, "left_semi").persist()
         try:
             for table in TABLE_SCHEMAS:
                 rows = protocol.decoded_table_rows(staged, table, loads.LOAD_KEYS, self.missing)
                 if table == "stats":
-                    # Stamp each row with its load's segment (a join of this batch's
-                    # loads only); day-ordered files let model runs skip row groups
-                    # outside their windows.
-                    rows = loads.stamp_segments(rows.withColumn("obs_date", parse_date(F.col("date"))), status)
-                    rows = rows.sortWithinPartitions(*loads.LOAD_KEYS, "obs_date")
-                (
-                    rows.select(*self._stored_schema(table).fieldNames())
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(*loads.LOAD_KEYS)
-                    .parquet(self._path("tables", table))
-                )
-            # Day bounds of the loads just stored, read back from their own folders.
-            written = self.stored_rows("stats").join(newly, loads.LOAD_KEYS, "left_semi")
-            self._write_batch(loads.load_dates(written), "load_dates", batch_id)
+                    # Day-ordered files let model runs skip row groups outside their windows.
+                    rows = rows.withColumn("obs_date", parse_date(F.col("date"))).sortWithinPartitions("obs_date")
+                self._write_rows(rows.select(*self._stored_schema(table).fieldNames()), f"tables/{table}", batch_id)
         finally:
             staged.unpersist()
+        written = self.spark.read.schema(self._stored_schema("stats")).parquet(
+            self._path("tables", "stats", f"stored_in={batch_id}")
+        )
+        record = unstored.join(loads.load_dates(written), loads.LOAD_KEYS, "left").withColumn(
+            "stored_in", F.lit(batch_id).cast("bigint")
+        )
+        self._write_batch(record, "stored_loads", batch_id)
 
     def _retrain(self, status: DataFrame, newly: DataFrame, batch_id: int) -> None:
-        """Fit the runs of newly applied compute loads, after their rows are stored."""
-        runs = loads.retrain_runs(status).join(
-            newly.withColumnRenamed("load_id", "run_id"), ["topic_partition", "run_id"], "left_semi"
-        )
+        """Fit the runs of the compute loads among ``newly``, after all rows are stored.
+
+        The record names this batch for every one of them, also for a run without documents.
+        """
+        runs = loads.retrain_runs(status).join(newly.withColumnRenamed("load_id", "run_id"), RUN_KEYS, "left_semi")
         if runs.isEmpty():
             return
-        dates = self._merged("load_dates", self._dates_schema(), self._merge_dates, upto=batch_id).persist()
-        stats_rows = self.stored_rows("stats")
-        # Every run's window starts at or after its own load's latest day minus the
-        # window; the earliest such start bounds the rows any new run can use.
-        own_latest = (
-            dates.join(runs.withColumnRenamed("run_id", "load_id"), loads.LOAD_KEYS, "right")
-            .agg(F.min("load_max").alias("earliest"), F.count_if(F.col("load_max").isNull()).alias("undated"))
-            .first()
-        )
-        if own_latest.earliest is not None and own_latest.undated == 0:
-            stats_rows = stats_rows.where(
-                F.col("obs_date") >= F.date_sub(F.lit(own_latest.earliest), WINDOW_DAYS - 1)
-            )
+        stored = self._stored_loads(upto=batch_id).persist()
         try:
-            models = loads.run_models(stats_rows, status, runs, dates=dates)
-            (
-                models.select(*[c for c in MODEL_SCHEMA.fieldNames() if c != "run_id"], "topic_partition", "run_id")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("topic_partition", "run_id")
-                .parquet(self._path("models"))
+            # A run's window starts at or after its own load's latest day minus the window;
+            # the earliest such start bounds the rows any of these runs can use.
+            own_latest = (
+                stored.join(runs.withColumnRenamed("run_id", "load_id"), loads.LOAD_KEYS, "right")
+                .agg(F.min("load_max").alias("earliest"), F.count_if(F.col("load_max").isNull()).alias("undated"))
+                .first()
             )
+            wanted, reached = stored.join(runs, "topic_partition", "left_semi"), F.lit(True)
+            if own_latest.earliest is not None and own_latest.undated == 0:
+                first_day = F.date_sub(F.lit(own_latest.earliest), WINDOW_DAYS - 1)
+                wanted, reached = wanted.where(F.col("load_max") >= first_day), F.col("obs_date") >= first_day
+            rows = self.stored_rows("stats", wanted.select(*loads.LOAD_KEYS), upto=batch_id).where(reached)
+            models = loads.run_models(rows, status, runs, dates=stored.drop("stored_in"))
+            self._write_rows(models.select(*STREAM_MODEL_SCHEMA.fieldNames()), "models", batch_id)
+            record = runs.select(*RUN_KEYS, F.lit(batch_id).cast("bigint").alias("stored_in"))
+            self._write_batch(record, "model_runs", batch_id)
         finally:
-            dates.unpersist()
+            stored.unpersist()
 
     # ---- the stream -----------------------------------------------------------
 

@@ -165,24 +165,13 @@ def retrain_runs(status: DataFrame) -> DataFrame:
 def stats_with_segments(stats_rows: DataFrame, status: DataFrame) -> DataFrame:
     """Valid stats rows of applied loads, tagged with their segment and parsed date.
 
-    Rows stored by the streaming ingest already carry ``base_load`` and
-    ``contributes`` (stamped when their load was applied), which spares a join of
-    every row, including a whole-history load, against the load table.
+    Segments come from the load status, one row per load, so a load that arrives
+    late moves the rows after it to another segment without rewriting them.
     """
     dated = stats_rows if "obs_date" in stats_rows.columns else stats_rows.withColumn(
         "obs_date", parse_date(F.col("date"))
     )
-    if "contributes" in stats_rows.columns:
-        return dated.where(F.col("contributes")).drop("contributes")
-    seg = table_segments(status, "stats").select(*LOAD_KEYS, "base_load")
-    return dated.join(seg, LOAD_KEYS)
-
-
-def stamp_segments(stats_rows: DataFrame, status: DataFrame) -> DataFrame:
-    """Stats rows with ``base_load`` and ``contributes`` from the load status."""
-    seg = table_segments(status, "stats").select(*LOAD_KEYS, "base_load", F.lit(True).alias("contributes"))
-    stamped = stats_rows.join(seg, LOAD_KEYS, "left")
-    return stamped.withColumn("contributes", F.coalesce(F.col("contributes"), F.lit(False)))
+    return dated.join(table_segments(status, "stats").select(*LOAD_KEYS, "base_load"), LOAD_KEYS)
 
 
 def load_dates(stats_rows: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from regioncast.functions import literals
 from regioncast.operators.forecast import fit_long_series
-from regioncast.plans import jobs, landed_jobs
-from regioncast.schemas import RAW_BULLETIN_SCHEMA, TABLE_SCHEMAS
-from regioncast.sources.feeds import FeedSchemaError, read_bulletin_feed
+from regioncast.plans import jobs, landed, landed_jobs
+from regioncast.schemas import MESSAGE_SCHEMA, RAW_BULLETIN_SCHEMA, TABLE_SCHEMAS
+from regioncast.sources.feeds import CheckedFiles, FeedSchemaError, read_bulletin_feed
 from regioncast.streaming import protocol
 from regioncast.streaming.ingest import MessageIngest
 from tests.conftest import data_root
@@ -54,8 +54,20 @@ def test_every_landed_file_needs_the_declared_columns(spark, scratch_dir):
     feed.write.parquet(f"{scratch_dir}/feed")
     assert read_bulletin_feed(spark, f"{scratch_dir}/feed").count() == feed.count()
     feed.drop("deaths_total").write.mode("append").parquet(f"{scratch_dir}/feed")
-    with pytest.raises(FeedSchemaError):
-        read_bulletin_feed(spark, f"{scratch_dir}/feed")
+    for _ in range(2):
+        with pytest.raises(FeedSchemaError):
+            read_bulletin_feed(spark, f"{scratch_dir}/feed")
+
+
+def test_a_landed_file_is_checked_once(spark, scratch_dir):
+    feed, folder = spark.createDataFrame([], RAW_BULLETIN_SCHEMA), f"{scratch_dir}/feed"
+    new = lambda: CheckedFiles(spark, RAW_BULLETIN_SCHEMA).new_files([folder]).count()
+    feed.repartition(1).write.parquet(folder)
+    assert new() == 1
+    read_bulletin_feed(spark, folder)
+    assert new() == 0
+    feed.repartition(1).write.mode("append").parquet(folder)
+    assert new() == 1
 
 
 def _stats(spark, days, value):
@@ -88,6 +100,62 @@ def test_load_that_arrives_late_refits_later_runs(spark, scratch_dir):
     assert early != models("parts") == models("whole")
 
 
+def test_a_late_load_can_leave_a_run_without_models(spark, scratch_dir):
+    stats = _stats(spark, range(1, 9), 5)
+    dated = protocol.table_load(stats, "stats", 1)
+    undated = protocol.increment_load(stats.where("date < '2022-01-04'").withColumn("date", F.lit("n/d")), 3)
+    empty = protocol.table_load(stats.limit(0), "stats", 2)
+    topic, ingest = f"{scratch_dir}/topic", MessageIngest(spark, f"{scratch_dir}/store")
+    for offset, load in [(0, dated), (1000, undated), (2000, empty)]:
+        protocol.as_topic_messages(load, 0, offset, "2024-01-01 00:00:00").write.mode("append").parquet(topic)
+        ingest.run(topic)
+        if offset == 1000:
+            assert ingest.models().count() == 5
+    assert ingest.models().count() == 0
+    assert ingest.table("stats").count() == 3
+    assert MessageIngest(spark, f"{scratch_dir}/store").models().count() == 0
+
+
+def test_a_redelivered_message_reads_its_own_bucket_only(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(MessageIngest, "OFFSET_BUCKET", 10)
+    ingest = MessageIngest(spark, f"{scratch_dir}/store")
+    rows = protocol.as_topic_messages(
+        protocol.table_load(landed.history_stats(spark, f"{data_root()}/sf0.001").limit(500), "stats", 1), 0, 0, "2024-01-01 00:00:00"
+    )
+    rows.write.parquet(f"{scratch_dir}/topic")
+    rows = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch_dir}/topic")
+    ingest.process_batch(rows.where("log_offset < 501"), 0)
+    again = rows.where("log_offset in (0, 501)")
+    assert sorted(ingest._stage(again, 1)) == [(0, 0), (0, 50)]
+    assert ingest.staged().count() == 502
+
+
+def test_a_table_is_read_from_the_folders_of_its_own_loads(spark, scratch_dir):
+    regions = landed.region_population(spark, f"{data_root()}/sf0.001")
+    topic, ingest = f"{scratch_dir}/topic", MessageIngest(spark, f"{scratch_dir}/store", missing=True)
+    for load_id in (1, 2):
+        load = protocol.table_load(regions.where(F.col("region_id") > load_id), "regions", load_id)
+        protocol.as_topic_messages(load, 0, load_id * 1000, "2024-01-01 00:00:00").write.mode("append").parquet(topic)
+        ingest.run(topic)
+    table = ingest.table("regions")
+    assert table.count() == regions.where("region_id > 2").count()
+    assert {name.split("stored_in=")[1].split("/")[0] for name in table.inputFiles() if "/tables/" in name} == {"1"}
+
+
+def test_numbers_that_are_not_finite_are_published_and_stored(spark, scratch_dir):
+    odd = [float("nan"), float("inf"), float("-inf"), -0.1, None]
+    schema = TABLE_SCHEMAS["regions"]
+    rows = spark.createDataFrame([(i, None, "it's", x, 1.0, 1, 2, 3) for i, x in enumerate(odd)], schema)
+    topic = f"{scratch_dir}/topic"
+    protocol.as_topic_messages(protocol.table_load(rows, "regions", 1), 0, 0, "2024-01-01 00:00:00").write.parquet(topic)
+    agreed, plain = (MessageIngest(spark, f"{scratch_dir}/{m}", missing=m) for m in (True, False))
+    agreed.run(topic)
+    plain.run(topic)
+    got = agreed.table("regions")
+    assert got.exceptAll(rows).count() == 0 and got.count() == len(odd)
+    assert plain.table("regions").count() == 0 and plain.rejects().count() == len(odd)
+
+
 def test_runs_are_kept_apart_unless_they_are_reruns(spark):
     data_dir = f"{data_root()}/sf0.001"
     store = landed_jobs.store_for(spark, "runs-apart", data_dir)
