@@ -34,22 +34,20 @@ def word_counts(docs: DataFrame, text_col: str = "text", least_length: int = 6)
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """For each of the distinct ``word, n`` with near words, how many there are and the most frequent: ``word, n_near, best``.
+    """The near words of the distinct ``word, n``, for each that has any: ``word, n_near, best``.
 
-    Words are near if they differ by exactly one inserted, deleted or replaced character.  ``best`` is a struct of
-    the near word's count, negated, and the word; ties go to the word that sorts first.
+    Words are near if they differ by exactly one inserted, deleted or replaced character.  ``best`` is the most
+    frequent one, as a struct of its count, negated, and the word; ties go to the word that sorts first.
     """
     at = F.explode(F.sequence(F.lit(0), F.length("word"))).alias("at")
+    tail, head = F.substring("word", F.col("at") + 1, F.length("word")), F.substring("word", F.lit(1), F.col("at"))
     rotations = words.select("word", "n", at).select(
-        F.struct((-F.col("n")).alias("less"), "word").alias("rank"),
-        "at",
-        F.concat(F.substring("word", F.col("at") + 1, F.length("word")), F.lit(END), F.substring("word", F.lit(1), F.col("at"))).alias("rotation"),
+        F.struct((-F.col("n")).alias("less"), "word").alias("rank"), "at", F.concat(tail, F.lit(END), head).alias("rotation")
     )
     last, first = F.substring("rotation", -1, 1), F.substring("rotation", 1, 1)
-    # A character can be taken out anywhere in a run of equal ones; only the run's end counts, so that a pair meets once.
-    edited = F.struct(
-        F.substring("rotation", F.lit(1), F.length("rotation") - 1).alias("before"), F.lit(True).alias("edited"), (last != first).alias("run_end")
-    )
+    before = F.substring("rotation", F.lit(1), F.length("rotation") - 1)
+    # A character can be taken out anywhere in a run of equal ones; only the run's end counts, so a pair meets once.
+    edited = F.struct(before.alias("before"), F.lit(True).alias("edited"), (last != first).alias("run_end"))
     whole = F.struct(F.col("rotation").alias("before"), F.lit(False).alias("edited"), F.lit(False).alias("run_end"))
     entries = rotations.select("rank", F.inline(F.when(F.col("at") == 0, F.array(whole)).otherwise(F.array(whole, edited))))
 
@@ -70,9 +68,10 @@ def near_words(words: DataFrame) -> DataFrame:
     )
     other = F.when(F.col("best") == F.col("rank"), F.col("second")).otherwise(F.col("best"))
     shorter = F.when(F.col("run_end"), F.col("shorter"))
+    others = F.col("n_edited") - 1 + shorter.isNotNull().cast("int")
     found = scanned.select(
         F.col("rank.word").alias("word"),
-        F.when(F.col("edited"), F.col("n_edited") - 1 + shorter.isNotNull().cast("int")).otherwise(F.col("n_ends")).alias("near"),
+        F.when(F.col("edited"), others).otherwise(F.col("n_ends")).alias("near"),
         F.when(F.col("edited"), F.least(other, shorter)).otherwise(F.col("best_end")).alias("best"),
     ).where("near > 0")
     return found.groupBy("word").agg(F.sum("near").alias("n_near"), F.min("best").alias("best"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,8 +38,13 @@ BLOCK_IDS = 1 << 19
 SHARD_IDS = 1 << 22
 # Larger corpora have larger shards, so that their list stays short.
 MOST_SHARDS = 20_000
-# Words whose ids a worker remembers.
-REMEMBERED = 400_000
+# Parts of words whose ids a worker remembers.
+REMEMBERED = 700_000
+# Words of ASCII and Latin letters are the same tokens in lower case, and so are the punctuation marks after the last
+# letter or digit without the rest.  Words with other characters are left whole, as normalisation may join these.
+PLAIN = "^[!-~À-ÿ]+$"
+SPECIAL = "<|"
+MARKS_LAST = r"([0-9a-zÀ-ÖØ-öø-ÿ])[!-/:-@\[-`{-~]+$"
 
 BLOCK_FIELDS = (
     "shard int, block int, first_id bigint, n_ids bigint, lengths array<bigint>,"
@@ -47,9 +53,9 @@ BLOCK_FIELDS = (
 
 
 class WordTokenizer:
-    """Tokenises texts word by word, for tokenizers that never join characters across white space.
+    """Tokenises texts word by word, for lower-casing tokenizers that split at white space and before punctuation.
 
-    The ids of a word are worked out once and remembered.
+    The ids of a word's parts are worked out once and remembered.
     """
 
     def __init__(self, definition: str):
@@ -59,21 +65,32 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
 
-    def words(self, words: list[str]) -> list[bytes]:
+    def words(self, words: pa.Array) -> list[bytes]:
         """The ids of each word, as 32-bit numbers."""
-        new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
+        plain = pc.and_not(pc.match_substring_regex(words, PLAIN), pc.match_substring(words, SPECIAL))
+        words = pc.if_else(plain, pc.ascii_lower(words), words)
+        stems = pc.if_else(plain, pc.replace_substring_regex(words, MARKS_LAST, r"\1"), words)
+        cut = np.flatnonzero(pc.not_equal(stems, words).to_numpy(zero_copy_only=False))
+        stems = stems.to_pylist()
+        marks = [word[len(stems[i]) :] for i, word in zip(cut.tolist(), words.take(pa.array(cut)).to_pylist())]
+        needed = {*stems, *marks}
+        if len(self.known) + len(needed) > REMEMBERED:
             self.known.clear()
-            new = words
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [self.known[word] for word in words]
+        new = list(needed.difference(self.known))
+        for at in range(0, len(new), 1000):
+            some = new[at : at + 1000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = array("I", found.ids).tobytes()
+        ids = list(map(self.known.__getitem__, stems))
+        for i, mark in zip(cut.tolist(), marks):
+            ids[i] += self.known[mark]
+        return ids
 
     def texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the offsets of the texts."""
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = split.flatten().dictionary_encode()
-        ids = self.words(coded.dictionary.to_pylist()) + [np.array([end_id], dtype="<u4").tobytes()]
+        ids = self.words(coded.dictionary) + [np.array([end_id], dtype="<u4").tobytes()]
         sizes = np.array([len(x) // 4 for x in ids])
         flat, firsts = np.frombuffer(b"".join(ids), dtype="<u4"), np.cumsum(sizes) - sizes
         ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
@@ -95,11 +112,23 @@ def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, places, pa.py_buffer(np.ascontiguousarray(ids))])
 
 
-def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The ids of every whole text with ``end_id`` last: ``doc_id, ids``, as little-endian 32-bit numbers.
+def planes(ids: np.ndarray) -> bytes:
+    """32-bit ids as all their lowest bytes, then the next ones: Spark's codecs make nothing of the empty high bytes."""
+    return ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
-    ``tokenizer_file`` is a definition for the tokenizers library whose tokens hold no white space.  Special
-    tokens are not added.  A null text is empty and has the end id only.
+
+def from_planes(value: bytes) -> np.ndarray:
+    return np.frombuffer(value, np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(-1)
+
+
+def tokenised(
+    docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The ids of every whole text with ``end_id`` last: ``doc_id, ids``, packed by :func:`planes`.
+
+    ``tokenizer_file`` is a definition for the tokenizers library, of a tokenizer that lower-cases texts and splits
+    them at white space and between letters and punctuation.  Special tokens are not added.  A null text is empty and
+    has the end id only.  A repeated row is encoded again, other columns are ignored, and no documents give no rows.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
@@ -108,8 +137,9 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "
         own = word_tokenizer(definition)
         for batch in sliced(batches, 1, 8 << 20):
             if len(batch):
-                packed = _packed(*own.texts(batch.column(1), end_id))
-                yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["doc_id", "ids"])
+                ids, offsets = own.texts(batch.column(1), end_id)
+                packed = [planes(ids[a:b]) for a, b in zip(offsets, offsets[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(encode, f"doc_id {kind}, ids binary")
@@ -122,7 +152,7 @@ def id_counts(tokens: DataFrame) -> dict[int, int]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                found = np.bincount(from_planes(ids.as_buffer()), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         seen = np.flatnonzero(total)
@@ -139,13 +169,13 @@ def _coder(counts: dict[int, int]) -> RangeCoder:
 
 
 def write_tokens(tokens: DataFrame, path: str) -> None:
-    """Write a table of ``doc_id, ids`` to the new folder ``path``, in ascending order of ``doc_id``.
+    """Write a table of ``doc_id, ids``, as :func:`tokenised` makes it, to the new folder ``path``.
 
-    Documents without an id come first; those that share one keep together, in any order.  No documents give a
-    folder without blocks.
+    Documents stand in ascending order of their ids.  Those without one come first; those that share one keep together, in
+    any order.  No documents give a folder without blocks.
     """
     spark = tokens.sparkSession
-    tokens = stored(tokens.withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    tokens = stored(tokens.withColumn("row", F.monotonically_increasing_id()), "token-ids", "zstd")
     counts = id_counts(tokens)
     coder = _coder(counts)
     wanted = min(MOST_SHARDS, sum(counts.values()) // SHARD_IDS)
@@ -173,8 +203,7 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
 
         for batch in batches:
             for i, ids in enumerate(batch.column(1)):
-                # Copied, so that a block in the making doesn't hold on to whole batches.
-                runs.append(np.frombuffer(ids.as_py(), "<u4"))
+                runs.append(from_planes(ids.as_buffer()))
                 doc_ids.append(batch.column(0).slice(i, 1))
                 held += len(runs[-1])
                 if held >= BLOCK_IDS:
@@ -190,7 +219,8 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
     blocks.write.parquet(f"{path}/blocks")
     spark.createDataFrame(list(counts.items()), "id bigint, n bigint").coalesce(1).write.parquet(f"{path}/frequencies")
     # One row for each shard, of which there are at most MOST_SHARDS or the session's parallelism.
-    sizes = spark.read.parquet(f"{path}/blocks").groupBy("shard").agg(F.sum("n_ids").alias("n")).orderBy("shard").collect()
+    blocks = spark.read.parquet(f"{path}/blocks")
+    sizes = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n")).orderBy("shard").collect()
     starts = np.cumsum([0] + [row.n for row in sizes]).tolist()
     places = [(row.shard, start) for row, start in zip(sizes, starts)]
     spark.createDataFrame(places, "shard int, start bigint").coalesce(1).write.parquet(f"{path}/shards")

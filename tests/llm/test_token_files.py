@@ -1,9 +1,11 @@
 """Token files give back what was written, and the tokenizers library's own ids."""
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -27,6 +29,18 @@ def test_coded_ids_come_back(size):
     assert (coder.decode(coded, size // 3, size // 2) == ids[size // 3 : size // 2]).all()
 
 
+def test_words_have_the_ids_that_they_have_in_a_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        own = token_files.WordTokenizer(file.read())
+    rng = random.Random(1)
+    # Made-up words of letters, marks and characters that join or change with their neighbours.
+    parts = ["J", "j", "\u030c", "E", "é", "É", "'s", "'S", "'", "12", "a", "don", "...", "$", "<|", "|>", "endoftext", "×", "ß", "ª", "Σ", "K", "\u00a0", "中", "!?"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 6))) for _ in range(20_000)] + ["<|endoftext|>", "a<|startoftext|>."]
+    ids, offsets = own.texts(pa.array(texts), 1)
+    for text, a, b in zip(texts, offsets, offsets[1:]):
+        assert ids[a:b].tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids + [1], text
+
+
 def test_one_id_and_unknown_ids():
     coder = RangeCoder(np.array([0, 7]))
     assert coder.decode(coder.encode(np.ones(9, int))).tolist() == [1] * 9
