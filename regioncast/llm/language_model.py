@@ -3,8 +3,8 @@
 The corpus is dealt out by context word.  Each part counts its training pairs,
 builds a trie of them (contexts, then the successors of each context, with
 quantised smoothed probabilities) and scores the pairs of all texts against it.
-Only sums per text leave a part, so neither the counts nor the model have to fit
-into one machine.
+Only sums leave a part, for the texts that it has tokens of, so neither the counts
+nor the model have to fit into one machine.
 
 The probability of a word w after a context v is
 
@@ -47,6 +47,8 @@ END = np.uint64(0x0123456789ABCDEF)
 BATCH_BYTES = 8 << 20
 #: Steps of a quantised natural logarithm.
 STEPS = 4096.0
+#: What a part says of one text of a batch: known tokens and the logarithms of base and model, summed over its own tokens.
+SUMS = np.dtype([("text", "<u2"), ("known", "<u4"), ("base", "<f8"), ("score", "<f4")])
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -131,40 +133,45 @@ def _dealt(docs: DataFrame, shared: Broadcast, parts: int, id_col: str, text_col
 
     A row holds the contexts of one part, how often each occurs in the batch, and
     for each occurrence the successor and the text.  A batch also has one row with a
-    negative part that lists its texts.
+    negative part that lists its texts.  Texts for training come first in a batch, so
+    their number says which they are.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, words = TaskContext.get().partitionId() << 32, shared.value
         for batch in sliced(batches, 2, BATCH_BYTES):
             held = batch.column(1).to_numpy(zero_copy_only=False)
+            turn = np.argsort(held, kind="stable")
+            place = np.empty(len(held), dtype=np.uint16)
+            place[turn] = np.arange(len(held))
             context, following, part, rows = _placed(batch.column(2), words, parts)
-            text = np.repeat(np.arange(len(held), dtype=np.uint16), np.diff(rows))
+            text = np.repeat(place, np.diff(rows))
             order = np.lexsort((context, part))
             context, following, text = context[order], following[order].astype(np.uint32), text[order]
             cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-            out = [(-1 - number % parts, held.tobytes(), b"", np.diff(rows).tobytes(), b"", b"")]
+            out = [(-1 - number % parts, b"", np.diff(rows)[turn].tobytes(), b"", b"")]
             for p in np.flatnonzero(np.diff(cuts)):
                 own = slice(cuts[p], cuts[p + 1])
                 distinct, n = np.unique(context[own], return_counts=True)
                 pairs = (distinct, n.astype(np.uint32), following[own], text[own])
-                out.append((int(p), held.tobytes(), *(x.tobytes() for x in pairs)))
+                out.append((int(p), *(x.tobytes() for x in pairs)))
             columns = list(zip(*out, strict=True))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(columns[0], pa.int64()),
                     pa.array([number] * len(out), pa.int64()),
-                    pa.array([batch.column(0).to_pylist()] + [None] * (len(out) - 1), pa.list_(batch.column(0).type)),
+                    pa.array([int((~held).sum())] * len(out), pa.int64()),
+                    pa.array([batch.column(0).take(pa.array(turn)).to_pylist()] + [None] * (len(out) - 1), pa.list_(batch.column(0).type)),
                     *(pa.array(x, pa.binary()) for x in columns[1:]),
                 ],
-                ["part", "batch", "ids", "held", "contexts", "counts", "successors", "texts"],
+                ["part", "batch", "training", "ids", "contexts", "counts", "successors", "texts"],
             )
             number += 1
 
     rows = docs.select(id_col, in_fold(F.col(id_col), FOLDS).alias("held_out"), text_col)
     return rows.mapInArrow(
         deal,
-        f"part long, batch long, ids array<{docs.schema[id_col].dataType.simpleString()}>, held binary, "
+        f"part long, batch long, training long, ids array<{docs.schema[id_col].dataType.simpleString()}>, "
         "contexts binary, counts binary, successors binary, texts binary",
     )
 
@@ -213,22 +220,25 @@ def _column(rows: pa.Table, name: str, kind: type) -> list[np.ndarray]:
 def _part_sums(rows: pa.Table, rare: pa.Table, words: Words) -> pa.Table:
     """Known tokens and logarithms of base and model, summed over one part, for the texts of each batch."""
     if rows["part"][0].as_py() < 0:
-        return rows.select(["batch", "ids", "held", "counts"])
-    held, texts = _column(rows, "held", np.bool_), _column(rows, "texts", np.uint16)
+        return rows.select(["batch", "training", "ids", "counts"])
+    texts = _column(rows, "texts", np.uint16)
     counts = np.concatenate(_column(rows, "counts", np.uint32))
     context = np.repeat(np.concatenate(_column(rows, "contexts", np.uint64)), counts)
     successor = np.concatenate(_column(rows, "successors", np.uint32))
-    training = ~np.concatenate([h[t] for h, t in zip(held, texts, strict=True)])
+    training = np.concatenate([t < n for n, t in zip(rows["training"].to_pylist(), texts, strict=True)])
     share = words.shares(successor, rare["token"].to_numpy(), rare["n"].to_numpy())
     count, score = Trie(context[training], successor[training], words).log10(context, successor, share, words)
     base, sums, at = np.log10(count + ADDED), [], 0
-    for h, t in zip(held, texts, strict=True):
+    for t in texts:
         own = slice(at, at + len(t))
-        sums.append(np.stack([np.bincount(t, x[own], minlength=len(h)) for x in (count > 0, base, score)]).tobytes())
+        used = np.flatnonzero(np.bincount(t))
+        told = np.empty(len(used), SUMS)
+        told["text"] = used
+        for name, x in (("known", count > 0), ("base", base), ("score", score)):
+            told[name] = np.bincount(t, x[own])[used]
+        sums.append(told.tobytes())
         at += len(t)
-    return pa.table(
-        {"batch": rows["batch"], "ids": rows["ids"], "held": pa.nulls(len(rows), pa.binary()), "counts": pa.array(sums, pa.binary())}
-    )
+    return rows.select(["batch", "training", "ids"]).append_column("counts", pa.array(sums, pa.binary()))
 
 
 def _text_sums(rows: pa.Table) -> pa.Table:
@@ -236,18 +246,19 @@ def _text_sums(rows: pa.Table) -> pa.Table:
     own = rows["ids"].is_valid()
     texts, parts = rows.filter(own), rows.filter(pa.compute.invert(own))
     sizes = np.frombuffer(texts["counts"][0].as_py(), np.int64)
-    total = np.zeros(3 * len(sizes))
+    total = {name: np.zeros(len(sizes)) for name in SUMS.names[1:]}
     for part in parts["counts"].to_pylist():
-        total += np.frombuffer(part)
-    known, base, score = total.reshape(3, -1)
+        told = np.frombuffer(part, SUMS)
+        for name, x in total.items():
+            x[told["text"]] += told[name]
     return pa.table(
         {
             "doc_id": texts["ids"].combine_chunks().flatten(),
-            "held_out": np.frombuffer(texts["held"][0].as_py(), np.bool_),
+            "held_out": np.arange(len(sizes)) >= texts["training"][0].as_py(),
             "n_tokens": sizes,
-            "n_known": known.astype(np.int64),
-            "base": base,
-            "score": score,
+            "n_known": total["known"].astype(np.int64),
+            "base": total["base"],
+            "score": total["score"],
         }
     )
 
@@ -272,11 +283,13 @@ def language_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = docs.sparkSession.sparkContext.broadcast(words)  # at most FREQUENT entries
     kind = docs.schema[id_col].dataType.simpleString()
     sums = (
+        # As many tasks as parts, whatever the session's own number of shuffle partitions is.
         _dealt(docs, shared, parts, id_col, text_col)
+        .repartition(parts, "part")
         .groupBy("part")
-        .cogroup(_rare_counts(docs, every, shared, parts, text_col).groupBy("part"))
+        .cogroup(_rare_counts(docs, every, shared, parts, text_col).repartition(parts, "part").groupBy("part"))
         .applyInArrow(
-            lambda rows, rare: _part_sums(rows, rare, shared.value), f"batch long, ids array<{kind}>, held binary, counts binary"
+            lambda rows, rare: _part_sums(rows, rare, shared.value), f"batch long, training long, ids array<{kind}>, counts binary"
         )
     )
     scored = sums.groupBy("batch").applyInArrow(

@@ -9,7 +9,9 @@ passages, where surroundings differ but anchors agree, the single strings of 100
 bytes are looked up in the same way.
 
 Whatever is sent to one task is bounded by the share of fingerprints, not by how
-often one passage occurs: a batch sends each distinct entry once.
+often one passage occurs: a batch sends each distinct entry once.  An entry carries
+the number of its text, so a share gets nothing about texts that it has no entry of,
+and what is sent grows with the texts alone, not with the number of shares.
 """
 
 from __future__ import annotations
@@ -80,17 +82,16 @@ class Levels:
 
 ENTRY = np.dtype([("key", "<u8"), ("group", "<u8"), ("text", "<i8"), ("place", "<i8")])
 #: An entry on its way to its share, of an anchor and of a string, which is its own group.
-ANCHOR = np.dtype([("key", "<u8"), ("group", "<u8"), ("row", "<u2"), ("place", "<u4")])
-STRING = np.dtype([("group", "<u8"), ("row", "<u2"), ("place", "<u4")])
+ANCHOR = np.dtype([("text", "<i8"), ("row", "<u2"), ("place", "<u4"), ("key", "<u8"), ("group", "<u8")])
+STRING = np.dtype([("text", "<i8"), ("row", "<u2"), ("place", "<u4"), ("group", "<u8")])
 FOUND = np.dtype([("row", "<u2"), ("place", "<u4"), ("what", "u1")])
 
 
 def _entries(rows: pa.Table, i: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     sent = np.frombuffer(rows["entries"][i].as_py(), kind)
-    texts = np.frombuffer(rows["texts"][i].as_py(), np.int64)
     out = np.empty(len(sent), ENTRY)
-    out["key"], out["group"], out["place"] = sent[kind.names[0]], sent["group"], sent["place"]
-    out["text"] = texts[sent["row"]]
+    out["key"], out["group"] = sent[kind.names[3]], sent["group"]
+    out["text"], out["place"] = sent["text"], sent["place"]
     return sent, out
 
 
@@ -118,7 +119,7 @@ def _by_text(rows: pa.Table) -> pa.Table:
     """Bring together what all shares say of the texts of one batch: ``key, found``."""
     told = np.concatenate([np.frombuffer(x, FOUND) for x in rows["found"].to_pylist()])
     told = told[np.lexsort((told["place"], told["row"]))]
-    keys = np.frombuffer(rows["keys"][0].as_py(), np.int64)
+    keys = np.frombuffer(rows["keys"].drop_null()[0].as_py(), np.int64)
     row, start = np.unique(told["row"], return_index=True)
     found = [x.tobytes() for x in np.split(told, start[1:])] if len(row) else []
     return pa.table({"key": keys[row], "found": pa.array(found, pa.binary())})
@@ -150,7 +151,7 @@ def _dealt(find: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], parts: int,
     """Deal the entries ``row, place, key, group`` of each batch out by group.
 
     Only the earliest entry of a key is sent.  The others have been seen within the
-    batch, which a row with a negative part says.
+    batch, which a row with a negative part says; it also has the keys of the batch's texts.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,24 +165,21 @@ def _dealt(find: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], parts: int,
             seen = _told(row[~sent], place[~sent], SEEN)
             row, place, key, group = (x[sent] for x in (row, place, key, group))
             entries = np.empty(len(row), kind)
-            entries[kind.names[0]], entries["group"], entries["row"], entries["place"] = key, group, row, place
+            entries[kind.names[3]], entries["group"] = key, group
+            entries["text"], entries["row"], entries["place"] = numbers[row], row, place
             part = (mix(group) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             entries, cuts = entries[order], np.searchsorted(part[order], np.arange(parts + 1))
             used = np.flatnonzero(np.diff(cuts))
-            keys, texts = batch.column(0).to_numpy().tobytes(), numbers.tobytes()
             parcels = [entries[cuts[p] : cuts[p + 1]].tobytes() for p in used]
-            if seen:
-                used, parcels = np.append(used, -1 - number % parts), [*parcels, seen]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(used),
-                    pa.array([number] * len(used), pa.int64()),
-                    pa.array([keys] * len(used), pa.binary()),
-                    pa.array([texts] * len(used), pa.binary()),
-                    pa.array(parcels, pa.binary()),
+                    pa.array([-1 - number % parts, *used], pa.int64()),
+                    pa.array([number] * (len(used) + 1), pa.int64()),
+                    pa.array([batch.column(0).to_numpy().tobytes()] + [None] * len(used), pa.binary()),
+                    pa.array([seen, *parcels], pa.binary()),
                 ],
-                ["part", "batch", "keys", "texts", "entries"],
+                ["part", "batch", "keys", "entries"],
             )
             number += 1
 
@@ -213,8 +211,9 @@ def _edge_strings(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def _lookup(rows: DataFrame, find: Callable, parts: int, kind: np.dtype) -> DataFrame:
-    sent = rows.mapInArrow(_dealt(find, parts, kind), "part long, batch long, keys binary, texts binary, entries binary")
-    told = sent.groupBy("part").applyInArrow(lambda rows: _looked_up(rows, kind), "batch long, keys binary, found binary")
+    sent = rows.mapInArrow(_dealt(find, parts, kind), "part long, batch long, keys binary, entries binary")
+    # As many tasks as parts, whatever the session's own number of shuffle partitions is.
+    told = sent.repartition(parts, "part").groupBy("part").applyInArrow(lambda rows: _looked_up(rows, kind), "batch long, keys binary, found binary")
     return told.groupBy("batch").applyInArrow(_by_text, "key long, found binary").dropDuplicates(["key"])
 
 
