@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from regioncast.llm.quality import with_value
 from regioncast.llm.shared import stored
 
 #: Patterns in the order in which spans that start together are listed, all matched leftmost first.
@@ -35,13 +36,15 @@ ENDPOINT = r"""(?i:\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|red
 SCOPE = 400
 
 SPANS = "array<struct<start:int,stop:int>>"
+#: Matches that are gathered together: adding to an array copies it, so long lists are built of short ones.
+BLOCK = 256
 
 
 def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Start and end, in code points, of the matches whose group is long enough.
 
     Matches and the text between them alternate, so the running sum of their
-    lengths gives the positions.
+    lengths gives the positions.  It is taken block by block.
     """
     pieces = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), lambda x: F.length(x)).alias("gap"),
@@ -58,19 +61,35 @@ def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
             stop.alias("at"), F.when(piece["measure"] >= least, found).otherwise(state["found"]).alias("found")
         )
 
-    walked = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), step)["found"]
+    def block(state: Column, some: Column) -> Column:
+        walked = F.aggregate(some, F.struct(state["at"].alias("at"), none.alias("found")), step)
+        return with_value(
+            walked, lambda w: F.struct(w["at"].alias("at"), F.concat(state["found"], F.array(w["found"])).alias("found"))
+        )
+
+    def blocks(all_pieces: Column) -> Column:
+        first = F.sequence(F.lit(1), F.size(all_pieces), F.lit(BLOCK))
+        return F.transform(first, lambda i: F.slice(all_pieces, i, BLOCK))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("found"))
+    walked = F.flatten(F.aggregate(with_value(pieces, blocks), start, block)["found"])
     return F.when(F.rlike(text, F.lit(pattern)), walked).otherwise(none)
 
 
 def linked(found: DataFrame) -> DataFrame:
     """The weak tokens with a key id, or an identifier and an endpoint, within their scope: ``row, linked``.
 
-    One ordered pass over the parts of each text finds what lies within the
-    interval around each token, without pairing them.
+    Ordered passes over the parts of each text find what lies within the interval
+    around each token, and whether another finding overlaps it, without pairing them.
     """
 
-    def tagged(column: str, part: str) -> Column:
-        return F.transform(column, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(part).alias("part")))
+    def tagged(column: str, part: str, sure: bool = False) -> Column:
+        return F.transform(
+            column,
+            lambda s: F.struct(
+                s["start"].alias("start"), s["stop"].alias("stop"), F.lit(part).alias("part"), F.lit(sure).alias("sure")
+            ),
+        )
 
     parts = (
         found.filter((F.size("weak") > 0) & (F.size("endpoint") + F.size("access") + F.size("key_id") > 0))
@@ -79,18 +98,26 @@ def linked(found: DataFrame) -> DataFrame:
             F.inline(
                 F.concat(
                     tagged("weak", "weak"),
-                    tagged("endpoint", "endpoint"),
+                    tagged("endpoint", "endpoint", sure=True),
                     tagged("identifier", "identifier"),
-                    tagged("access", "key_id"),
+                    tagged("access", "key_id", sure=True),
                     tagged("key_id", "key_id"),
+                    tagged("assign", "other", sure=True),
+                    tagged("hex", "other", sure=True),
                 )
             ),
         )
     )
     near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
+    so_far = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    from_here = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
     complete = parts.withColumns(
         {part: F.count(F.when(F.col("part") == part, 1)).over(near) for part in ("key_id", "identifier", "endpoint")}
-    ).filter("part = 'weak' and (key_id > 0 or identifier > 0 and endpoint > 0)")
+        | {"last_stop": F.max(F.when(F.col("sure"), F.col("stop"))).over(so_far)}
+    ).withColumn("next_start", F.min(F.when(F.col("sure"), F.col("start"))).over(from_here))
+    complete = complete.filter("part = 'weak' and (key_id > 0 or identifier > 0 and endpoint > 0)").filter(
+        "coalesce(last_stop <= start, true) and coalesce(next_start >= stop, true)"
+    )
     return complete.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("linked"))
 
 
@@ -117,10 +144,8 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         spans(text, ENDPOINT).alias("endpoint"),
     )
     found = stored(found, "secret-parts")
-    sure = F.concat("assign", "access", "hex", "endpoint")
-    free = F.filter("linked", lambda w: ~F.exists(sure, lambda s: (s["start"] < w["stop"]) & (w["start"] < s["stop"])))
     return found.join(linked(found), "row", "left").select(
-        "doc_id", "assign", "access", "hex", F.coalesce(free, F.array().cast(SPANS)).alias("linked")
+        "doc_id", "assign", "access", "hex", F.coalesce("linked", F.array().cast(SPANS)).alias("linked")
     )
 
 
