@@ -5,7 +5,8 @@ texts that is already known forms a snapshot: one row per distinct digest, in
 buckets, with a binary fuse filter for each bucket.  The digests of an incoming
 batch are grouped among themselves first, then screened by the filters.  Only
 positives are joined with the exact rows of their bucket, and one text of each
-side is compared byte for byte before the two groups count as one.
+side is compared byte for byte before the two groups count as one.  A digest that
+the filters rule out is new: its group never meets the snapshot.
 """
 
 from __future__ import annotations
@@ -98,28 +99,31 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     known, incoming = groups.filter(~F.col("incoming")), groups.filter("incoming")
     positives = screened(incoming, snapshot_filters(known))
-    candidates = stored(
-        positives.join(known.select("digest", F.col("largest").alias("known_id")), "digest").join(
-            incoming.select("digest", F.col("largest").alias("incoming_id")), "digest"
-        ),
-        "text-candidates",
-    )
-    # One text of each side: as many rows as texts that occur on both, not as their copies.
-    sides = candidates.select("digest", F.explode(F.array("known_id", "incoming_id")).alias("doc_id"))
+    side = lambda rows, name: rows.select("digest", F.struct("largest", "members").alias(name))
+    candidates = stored(positives.join(side(known, "known"), "digest").join(side(incoming, "new"), "digest"), "text-candidates")
+    # One text of each side: as many rows as texts that occur on both, not as their copies.  Ids can repeat with other
+    # texts or be missing, so a text is found by its digest as well.
+    sides = candidates.select("digest", F.explode(F.array("known.largest", "new.largest")).alias("largest"))
     texts = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("body"))
+    texts = texts.withColumn("own_digest", F.unhex(F.sha2("body", 256)))
+    same = F.col("largest").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("own_digest"))
     differing = (
-        sides.join(texts.hint("merge"), "doc_id")  # the ids grow with the table: never broadcast them
+        sides.join(texts.hint("merge"), same)  # the ids grow with the table: never broadcast them
         .groupBy("digest")
         .agg((F.min("body") != F.max("body")).alias("differs"))
         .filter("differs")
     )
-    classes = groups.join(differing, "digest", "left").withColumn(
-        "side", F.when(F.col("differs"), F.col("incoming")).otherwise(F.lit(False))
+    joined = candidates.join(differing, "digest", "left_anti").select(
+        "digest",
+        F.greatest("known.largest", "new.largest").alias("keep_id"),
+        (F.col("known.members") + F.col("new.members")).alias("group_size"),
     )
-    whole = classes.groupBy("digest", "side").agg(
-        F.max("largest").alias("keep_id"), F.sum("members").alias("group_size"), F.collect_set("incoming").alias("on")
+    whole = groups.join(joined, "digest", "left").select(
+        "digest",
+        "incoming",
+        F.coalesce("keep_id", "largest").alias("keep_id"),
+        F.coalesce("group_size", "members").alias("group_size"),
     )
-    whole = whole.select("digest", "keep_id", "group_size", F.explode("on").alias("incoming"))
     return digests.join(whole, ["digest", "incoming"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )
