@@ -212,9 +212,14 @@ def mix(
     most_repeats: int = MOST_REPEATS,
     seed: int = 7,
 ) -> DataFrame:
-    """The rows of the mix, each as often as ``mixed_copies`` takes it, with their own columns."""
+    """The rows of the mix, each as often as ``mixed_copies`` takes it, with all their own columns.
+
+    Repeated rows, missing ids, sources and texts count as there; a row without
+    words is never taken.  An empty table gives no rows.
+    """
     copies = _unit_copies(docs, id_col, text_col, source_col, most_repeats, seed).filter("copies > 0")
     # Once for each unit, however many rows it has.
-    copies = copies.groupBy(F.col("unit").alias("_unit")).agg(F.max("copies").cast("int").alias("_copies"))
-    taken = docs.withColumn("_unit", document_unit(id_col, text_col, source_col)).join(copies, "_unit")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    copies = copies.groupBy("unit").agg(F.max("copies").cast("int").alias("copies"))
+    # A row travels as one value, so its columns can have any names.
+    rows = docs.select(document_unit(id_col, text_col, source_col).alias("unit"), F.struct("*").alias("row"))
+    return rows.join(copies, "unit").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -1,8 +1,9 @@
 """Intermediate tables in the folder that the driver and all executors share.
 
 A written table cuts the lineage of a DataFrame and survives lost executors.
-The folder is the one named by ``spark.checkpoint.dir``.  Only a session that
-names none, such as a local test, gets a temporary folder of its own.
+The folder is the one named by ``spark.checkpoint.dir``, or else the session's
+checkpoint folder.  Only a session without executors elsewhere (``local``) may name
+none; it gets a temporary folder of its own.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not root:
         directory = spark.sparkContext._jsc.sc().getCheckpointDir()
         if directory.isEmpty():
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="regioncast-shared-"))
             directory = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = directory.get()
