@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, data_dir)`` and returns the documents that it
 keeps, with their columns; the last one returns token ids.  ``run`` applies them
 in order and writes a table after each stage, so a later stage starts from
 stored rows and never repeats an earlier one.
+
+Every stage judges rows, not ids: a row that occurs twice is two documents with
+equal texts, and null ids, texts and sources are allowed.  Without documents each
+stage gives an empty table.
 """
 
 from __future__ import annotations
@@ -24,17 +28,20 @@ from regioncast.llm.toxicity import without_toxic
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, written once so that it stays the same: ids can repeat or be null."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    """``row, doc``: a number for each document and the document itself, whose columns can have any names.
+
+    Ids can repeat or be null.  Written once, so that the numbers stay the same.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
 
 
 def _one_of_each(rows: DataFrame, groups: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
-    """One row of each group (``_row, group``): the one with the least or largest id, a null id only if all are null."""
+    """One document of each group (``row, group``): the one with the least or largest id, a null id only if all are null."""
     missing = F.col("doc_id").isNull()
-    rank = F.struct((missing if choose is F.min else ~missing).alias("order"), "doc_id", "_row")
+    rank = F.struct((missing if choose is F.min else ~missing).alias("order"), "doc_id", "row")
     # Merge at every size: the rows grow with the documents.
-    chosen = groups.join(rows.select("_row", "doc_id").hint("merge"), "_row").groupBy("group").agg(choose(rank).alias("best"))
-    return rows.join(chosen.select("best._row").hint("merge"), "_row", "left_semi").drop("_row")
+    chosen = groups.join(rows.select("row", "doc.doc_id").hint("merge"), "row").groupBy("group").agg(choose(rank).alias("best"))
+    return rows.join(chosen.select("best.row").hint("merge"), "row", "left_semi").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,15 +52,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     rows = _numbered(docs)
-    found = exact_duplicates(rows, id_col="_row")
-    return _one_of_each(rows, found.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group")), F.max)
+    found = exact_duplicates(rows.select("row", "doc.text"), id_col="row")
+    return _one_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")), F.max)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each component of near copies, which share 80 % of their five-word shingles."""
     rows = _numbered(docs)
-    found = near_duplicates(rows, percent=80, id_col="_row")
-    return _one_of_each(rows, found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")), F.min)
+    found = near_duplicates(rows.select("row", "doc.text"), percent=80, id_col="row")
+    return _one_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")), F.min)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
