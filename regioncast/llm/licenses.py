@@ -5,6 +5,11 @@ are signed with the same hash functions as the templates; equal bands make a
 candidate.  A candidate counts when the text around the window really holds at
 least 80 % of the template's shingles.
 
+Windows of ``2 * size`` shingles begin every ``size`` shingles, so one of them holds
+any notice of up to ``size`` shingles.  Sizes are powers of two.  A template belongs to
+the least one that it fits and fills a quarter of the window at least, a fifth where
+80 % is there.
+
 Everything is built from DataFrame functions and runs inside the JVM.
 """
 
@@ -23,17 +28,34 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("LGPL-3.0", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication"),
 ]
+#: Notices of these differ in a single word, so these five have to stand there unchanged.
+TELLING = {
+    "GPL-3.0": "the GNU General Public License",
+    "LGPL-3.0": "GNU Lesser General Public License",
+    "AGPL-3.0": "GNU Affero General Public License",
+}
+#: The first license is the second without one of its clauses, so it is reported only where the second isn't found.
+PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 SHINGLE = 5
-#: Windows of 2 * size shingles begin every size shingles, so one of them holds any notice of up to size shingles.
-#: A template belongs to the least such size and fills a quarter of the window at least, a fifth where 80 % is there.
-SIZES = [1, 2, 4, 8, 16, 32, 64]
 #: One minimum a band: a fifth in common then collides with probability 1 - 0.8 ** 32 = 99.9 %.
 BANDS = 32
 CONTAINED = 0.8
@@ -65,14 +87,22 @@ def minima(shingles: Column) -> Column:
 
 
 def signed_templates(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
-    """Every template with its shingles and window size: ``template, license, wanted, size``."""
+    """Every template with its shingles, those that must not miss, and its window size.
+
+    Columns: ``template, license, wanted, telling, size``.
+    """
     rows = spark.createDataFrame(
-        [(i, *t) for i, t in enumerate(templates)], "template int, license string, notice string"
-    )
-    size = F.array_min(F.filter(F.array(*map(F.lit, SIZES)), lambda s: s >= F.size("wanted")))
-    return rows.select("template", "license", F.array_distinct(shingles_of(F.col("notice"))).alias("wanted")).withColumn(
-        "size", size
+        [(i, name, notice, TELLING.get(name)) for i, (name, notice) in enumerate(templates)],
+        "template int, license string, notice string, told string",
     )
+    longest = max((len(notice) for _, notice in templates), default=1)  # no notice has more shingles than characters
+    sizes = F.array(*[F.lit(1 << i) for i in range(longest.bit_length() + 1)])
+    return rows.select(
+        "template",
+        "license",
+        F.array_distinct(shingles_of(F.col("notice"))).alias("wanted"),
+        shingles_of(F.col("told")).alias("telling"),
+    ).withColumn("size", F.array_min(F.filter(sizes, lambda s: s >= F.size("wanted"))))
 
 
 def licenses(
@@ -83,12 +113,12 @@ def licenses(
 ) -> DataFrame:
     """The licenses that each text carries a notice of: ``doc_id, licenses`` (sorted, without repeats).
 
-    ``templates`` are pairs of a license and a notice of 5 to 68 words.  Returns one
-    row for each row of ``docs``.  Null, empty and very short texts carry none;
+    ``templates`` are pairs of a license and a notice of five words or more, up to a
+    whole license text; shorter ones are never found.  Returns one row for each row of ``docs``.  Null, empty and very short texts carry none;
     repeated rows are searched one by one.  Other columns are ignored; an empty
     table gives no rows.
     """
-    signed = signed_templates(docs.sparkSession, templates)
+    signed = signed_templates(docs.sparkSession, templates).filter(F.size("wanted") > 0)
     known = signed.select("wanted", "size").collect()  # as many rows as templates
     seeds = sorted({s for row in known for s in row["wanted"]})
     sizes = sorted({row["size"] for row in known})
@@ -116,11 +146,16 @@ def licenses(
         ),
         "license-windows",
     )
-    signatures = signed.select("template", "license", "wanted", "size", F.inline(minima(F.col("wanted"))))
+    signatures = signed.select("template", "license", "wanted", "telling", "size", F.inline(minima(F.col("wanted"))))
     held = found.select("row", F.inline("windows")).select("row", "size", "held", F.inline(minima(F.col("held"))))
     candidates = held.join(F.broadcast(signatures), ["size", "band", "low"])
-    sure = candidates.filter(F.size(F.array_intersect("wanted", "held")) >= CONTAINED * F.size("wanted"))
+    sure = candidates.filter(F.size(F.array_intersect("wanted", "held")) >= CONTAINED * F.size("wanted")).filter(
+        F.size(F.array_except("telling", "held")) == 0
+    )
     by_text = sure.groupBy("row").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
+    for part, whole in PART_OF.items():
+        both = F.array_contains("licenses", whole)
+        by_text = by_text.withColumn("licenses", F.when(both, F.array_remove("licenses", part)).otherwise(F.col("licenses")))
     return found.select("row", "doc_id").join(by_text, "row", "left").select(
         "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses")
     )
