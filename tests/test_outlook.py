@@ -1,5 +1,6 @@
 """Incidence, zones and the backtest against plain versions over the smallest landed folder."""
 
+import collections
 import datetime as dt
 
 import numpy as np
@@ -28,18 +29,27 @@ def test_weekly_incidence(spark, stats):
         assert r.per_100k == (pytest.approx(sum(week) * 1e5 / r.population) if r.population else None)
 
 
-def test_zone_outlook_keeps_every_regional_forecast(spark):
+def test_zone_outlook_keeps_every_regional_forecast(spark, stats):
     data_dir = f"{data_root()}/sf0.001"
     zones = landed.zone_outlook(spark, data_dir)
     assert {r.name for r in zones.select("name").distinct().collect()} > {"deaths", "new_positive"}
     regions = landed.region_population(spark, data_dir)
-    members = {(r.zone, r.region_id) for r in regions.select("zone", "region_id").distinct().collect()}
-    want = {}
-    for r in landed.forecast_all_series(spark, data_dir).where("name = 'deaths' and horizon = 3").collect():
-        for zone in {z for z, region in members if region == r.region_id} or {None}:
-            want[zone] = want.get(zone, 0) + r.prediction
-    got = {r.zone: r.prediction for r in zones.where("name = 'deaths' and horizon = 3").collect()}
-    assert got == pytest.approx(want)
+    people, want = collections.defaultdict(int), {}
+    for r in regions.select("zone", "region_id", "population").collect():
+        people[r.zone, r.region_id] += r.population or 0
+    last = max(d for d in stats.obs_date)
+    for r in landed.forecast_all_series(spark, data_dir).where("name = 'deaths'").collect():
+        for zone in {z for z, region in people if region == r.region_id} or {None}:
+            count, total, inhabitants = want.get((zone, r.horizon), (0, 0, 0))
+            want[zone, r.horizon] = count + 1, total + r.prediction, inhabitants + people.get((zone, r.region_id), 0)
+    got = {(r.zone, r.horizon): r for r in zones.where("name = 'deaths'").collect()}
+    assert got.keys() == want.keys()
+    for (zone, horizon), (count, total, inhabitants) in want.items():
+        r = got[zone, horizon]
+        assert (r.regions, r.population) == (count, inhabitants)
+        assert r.forecast_date == last + dt.timedelta(days=horizon)
+        assert r.prediction == pytest.approx(total)
+        assert r.per_100k == (pytest.approx(total * 1e5 / inhabitants) if inhabitants else None)
 
 
 def test_backtest_replays_each_day(spark, stats):
