@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from regioncast.functions.trend import slope_intercept
-from regioncast.operators.forecast import HORIZON, expand_horizons, fit_trend
+from regioncast.operators.forecast import HORIZON, expand_horizons, fit_long_series, fit_trend
 from regioncast.operators.series import date_bounds, last_day_value, with_obs_date
 from regioncast.schemas import FORECAST_METRICS, WINDOW_DAYS
 
 WEEK = 7
+# Days of a region's history that one part of a backtest covers.
+SPAN_DAYS = 56
 
 
 def _per_100k(value: Column, population: Column) -> Column:
@@ -74,79 +75,69 @@ def zone_outlook(stats: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def _backtest_fits(parts: DataFrame, origins: DataFrame, days: int) -> DataFrame:
+    """Per region, span of days and forecast origin: each metric's slope and its line's value at the origin.
+
+    ``parts`` is dealt by region and span.  All groups keep these keys, so the rows that
+    stand for several origins and metrics never leave their task.
+    """
+    values = [F.struct(F.lit(m).alias("name"), F.col(m).cast("double").alias("y")) for m in FORECAST_METRICS]
+    series = (
+        parts.withColumn("origin", F.explode(F.sequence(F.col("day"), F.col("day") + days - 1)))
+        # One row for each day of the history.
+        .join(F.broadcast(origins), "origin", "left_semi")
+        .select("region_id", "span", "origin", (F.col("day") - F.col("origin")).alias("time_passed"), F.inline(F.array(*values)))
+    )
+
+    def of(metric: str, column: str) -> Column:
+        return F.max(F.when(F.col("name") == metric, F.col(column))).alias(f"{metric}_{column}")
+
+    return (
+        fit_long_series(series, ["region_id", "span", "origin", "name"])
+        .groupBy("region_id", "span", "origin")
+        .agg(*[of(m, column) for m in FORECAST_METRICS for column in ("slope", "intercept")])
+    )
+
+
 def backtest_forecasts(stats: DataFrame, days: int = WINDOW_DAYS, horizon: int = HORIZON) -> DataFrame:
     """How far the forecast of every past day was from the figures reported for the days it covers.
 
-    Rows are first reduced to the reported figures of each region, metric and day.
-    Each day then takes part in the windows of the days that follow it, through
-    exact sums, so no window reads the rows again.
+    The history of each region is cut into spans of days.  A span also gets the rows
+    before it that its forecasts are fitted on, so that fits and comparisons need
+    nothing from other spans and each row is sent only to its own and, at times, the next.
     """
     dated = with_obs_date(stats).where(F.col("obs_date").isNotNull())
-    reported = (
-        dated.select("region_id", F.unix_date("obs_date").alias("day"), *[F.col(m).cast("long") for m in FORECAST_METRICS])
-        .unpivot(["region_id", "day"], FORECAST_METRICS, "name", "y")
-        .groupBy("region_id", "name", "day", "y")
-        .agg(F.count("*").alias("n"))
-    )
-    whole = "decimal(38,0)"
-    y, n = F.col("y").cast("decimal(19,0)"), F.col("n").cast("decimal(12,0)")
-    daily = reported.groupBy("region_id", "name", "day").agg(
-        F.sum("n").alias("n"),
-        F.sum((y * n).cast(whole)).alias("y1"),
-        F.sum((y * y).cast(whole) * n).cast(whole).alias("y2"),
-        F.min("y").alias("low"),
-        F.max("y").alias("high"),
-    )
+    reported = dated.select("region_id", F.unix_date("obs_date").alias("day"), *[F.col(m).cast("long") for m in FORECAST_METRICS])
     origins = dated.select(F.unix_date("obs_date").alias("origin")).distinct()
-    x = F.col("day") - F.col("origin")
-    moments = (
-        daily.withColumn("origin", F.explode(F.sequence(F.col("day"), F.col("day") + days - 1)))
-        .join(origins, "origin", "left_semi")
-        .groupBy("region_id", "name", "origin")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum(x * F.col("n")).alias("x1"),
-            F.sum(x * x * F.col("n")).alias("x2"),
-            F.sum("y1").cast(whole).alias("y1"),
-            F.sum("y2").cast(whole).alias("y2"),
-            F.sum(x * F.col("y1")).cast(whole).alias("xy"),
-            ((F.min("low") == F.max("high")) | (F.min("day") == F.max("day"))).alias("constant"),
-        )
-    )
 
-    def spread(product: str, one: str, two: str) -> Column:
-        """n² times the covariance, without rounding before the division."""
-        n, a, b = (F.col(c).cast("decimal(18,0)") for c in ("n", one, two))
-        scaled = n.cast("decimal(12,0)") * F.col(product).cast("decimal(25,0)") - a * b
-        return scaled.cast("double") / (F.col("n").cast("double") * F.col("n"))
-
-    mean_x, mean_y = F.col("x1") / F.col("n"), F.col("y1").cast("double") / F.col("n")
-    slope, intercept = slope_intercept(
-        mean_x,
-        mean_y,
-        F.sqrt(spread("x2", "x1", "x1")),
-        F.sqrt(spread("y2", "y1", "y1")),
-        spread("xy", "x1", "y1"),
-        F.col("constant"),
+    def span(day: Column) -> Column:
+        return F.floor(day / SPAN_DAYS).cast("int")
+
+    last_use = F.col("day") + days + horizon - 2
+    parts = reported.withColumn("span", F.explode(F.sequence(span(F.col("day")), span(last_use))))
+    fits = (
+        _backtest_fits(parts.repartition("region_id", "span"), origins, days)
+        # Earlier origins reach no day of the span and lack rows here, later ones belong to the next.
+        .where(F.col("origin").between(F.col("span") * SPAN_DAYS - horizon + 1, (F.col("span") + 1) * SPAN_DAYS - 1))
+        .withColumnsRenamed({"region_id": "fit_region", "span": "fit_span"})
     )
-    predicted = (
-        moments.select("region_id", "name", "origin", slope.alias("slope"), intercept.alias("intercept"))
-        .withColumn("horizon", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-        .select(
-            "region_id",
-            "name",
-            "horizon",
-            (F.col("origin") + F.col("horizon")).alias("day"),
-            (F.col("intercept") + F.col("slope") * F.col("horizon")).alias("prediction"),
-        )
+    ahead = F.col("day") - F.col("origin")
+    compared = reported.withColumn("span", span(F.col("day"))).join(
+        fits,
+        (F.col("region_id") == F.col("fit_region")) & (F.col("span") == F.col("fit_span")) & ahead.between(0, horizon - 1),
     )
-    error = F.col("prediction") - F.col("y")
+    errors = [(F.col(f"{m}_intercept") + F.col(f"{m}_slope") * ahead - F.col(m)).alias(m) for m in FORECAST_METRICS]
+
+    def measures(metric: str) -> Column:
+        error = F.col(metric)
+        n, mean, mean_abs = F.count(error).alias("n"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error")
+        return F.struct(n, mean, mean_abs).alias(metric)
+
     return (
-        predicted.join(reported, ["region_id", "name", "day"])
-        .groupBy("region_id", "name", "horizon")
-        .agg(
-            F.sum("n").alias("n"),
-            (F.sum(error * F.col("n")) / F.sum("n")).alias("mean_error"),
-            (F.sum(F.abs(error) * F.col("n")) / F.sum("n")).alias("mean_abs_error"),
-        )
+        compared.select("region_id", ahead.alias("horizon"), *errors)
+        .groupBy("region_id", "horizon")
+        .agg(*[measures(m) for m in FORECAST_METRICS])
+        .unpivot(["region_id", "horizon"], FORECAST_METRICS, "name", "error")
+        .select("region_id", "name", "horizon", "error.*")
+        .where("n > 0")
     )

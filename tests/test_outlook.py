@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from regioncast.operators import outlook
 from regioncast.operators.series import with_obs_date
 from regioncast.plans import landed
 from tests.conftest import data_root
@@ -73,3 +74,18 @@ def test_backtest_replays_each_day(spark, stats):
         assert r.n == len(errors[r.horizon])
         assert r.mean_error == pytest.approx(np.mean(errors[r.horizon]), abs=1e-6)
         assert r.mean_abs_error == pytest.approx(np.mean(np.abs(errors[r.horizon])), abs=1e-6)
+
+
+def test_backtest_sends_rows_only_to_the_spans_of_days_that_use_them(spark):
+    # Made-up figures that never change, from before 1970 on, over several spans.
+    days, metrics = 150, ["total_cases", "intensive_care", "hospitalized", "domestic_isolation", "deaths"]
+    rows = spark.range(2 * days).select(
+        (F.col("id") % 2).alias("region_id"),
+        F.date_add(F.lit("1969-11-01").cast("date"), F.floor(F.col("id") / 2).cast("int")).cast("string").alias("date"),
+        *[F.lit(9).cast("long").alias(m) for m in metrics],
+    )
+    errors = outlook.backtest_forecasts(rows)
+    # Rows by region and span for fits and for comparisons, origins by day, errors by region and horizon.
+    assert errors._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 4
+    got = {tuple(r[:3]): tuple(r[3:]) for r in errors.collect()}
+    assert got == {(region, m, h): (days - h, 0, 0) for region in (0, 1) for m in metrics for h in range(14)}
