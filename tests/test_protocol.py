@@ -203,3 +203,15 @@ def test_retrain_matches_reference_sql(spark, folder):
     models = loads.run_models(stats_rows, status)
     assert_same(models, data_dir, protocol_sql.STREAM_RETRAIN, digits=7)
     assert_same(loads.run_curves(models), data_dir, protocol_sql.STREAM_FORECAST_CURVES, digits=7)
+
+
+def test_stored_rows_are_checked_once_and_typed_like_decoded_ones(spark):
+    # Made-up row values: sound ones, missing and infinite numbers, one beyond bigint and damaged ones.
+    fields = ["[1, 'a\\'b', 2, 3, 4]", "[+7, \"None\", None, 3, -0]", "[None, None, 1, 2, 3]", "[99999999999999999999, 'x', 1, 2, 3]",
+              "[1, 'x', 1, 2]", "[1, x, 1, 2, 3]", "[1.5, 'x', 1, 2, 3]", None]
+    messages = spark.createDataFrame([(i, "age", value) for i, value in enumerate(fields)], "load_id int, msg_key string, msg_value string")
+    for missing in (False, True):
+        rows = protocol.decoded_table_rows(messages, "age", ["load_id"], missing)
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count(literals.row_pattern(AGE_SCHEMA, missing)) == 1
+        decoded = literals.decode_columns(messages, "msg_value", AGE_SCHEMA, ["load_id"], missing).where("valid").drop("valid")
+        assert sorted(rows.collect(), key=str) == sorted(decoded.collect(), key=str)
