@@ -5,8 +5,8 @@ Each micro-batch:
 1. drops redelivered copies (same partition and offset) inside the batch and
    against messages staged by earlier batches, reading only the staging
    folders (topic partition, offset bucket) the batch touches;
-2. stages the new messages under (topic partition, offset bucket, batch id),
-   and their per-load summaries and rejects under the batch id;
+2. checks the new messages and stages them under (topic partition, offset bucket,
+   batch id), and their per-load summaries and rejects under the batch id;
 3. recomputes load status from the per-load summaries (one row per load, not
    per message; merged from a periodic snapshot plus the batches after it) and
    finds the loads that became applicable;
@@ -116,7 +116,8 @@ class MessageIngest:
 
     def _staged_read(self, paths: list[str]) -> DataFrame:
         schema = StructType(
-            list(MESSAGE_SCHEMA.fields) + [StructField("offset_bucket", LongType()), StructField("batch_id", LongType())]
+            [*MESSAGE_SCHEMA.fields, StructField("valid", BooleanType()), StructField("offset_bucket", LongType()),
+             StructField("batch_id", LongType())]
         )
         paths = [p for p in paths if self._exists(p)]
         if not paths:
@@ -250,12 +251,12 @@ class MessageIngest:
         return F.floor(offset / F.lit(self.OFFSET_BUCKET)).cast("bigint")
 
     def _stage(self, batch: DataFrame, batch_id: int) -> list[tuple[int, int]]:
-        """Stage the batch's new messages; returns the (partition, bucket) folders it touched.
+        """Stage the batch's new messages, checked; returns the (partition, bucket) folders it touched.
 
         Staged messages live under ``topic_partition=/offset_bucket=/batch_id=``,
         so dropping redelivered copies reads only the buckets this batch touches.
         """
-        msgs = protocol.distinct_messages(batch.select(*MESSAGE_SCHEMA.fieldNames()))
+        msgs = batch.select(*MESSAGE_SCHEMA.fieldNames())
         # One row for each bucket with a message of this batch.
         touched = msgs.groupBy("topic_partition", self._bucket(F.col("log_offset")).alias("bucket")).agg(
             F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi")
@@ -272,12 +273,21 @@ class MessageIngest:
         earlier = self._staged_read(self._bucket_paths([(r.topic_partition, r.bucket) for r in known])).where(
             (F.col("batch_id") < F.lit(batch_id)) & in_range
         )
-        new = msgs.join(earlier.select("topic_partition", "log_offset"), ["topic_partition", "log_offset"], "left_anti")
+        if known and not earlier.isEmpty():
+            keys = ["topic_partition", "log_offset"]
+            msgs = msgs.join(earlier.select(*keys), keys, "left_anti")
+        # Runs of neighbouring offsets share a task, which drops their copies and writes them in order.
+        run = ["topic_partition", "offset_bucket", "offset_run"]
+        new = (
+            msgs.withColumn("offset_bucket", self._bucket(F.col("log_offset")))
+            .withColumn("offset_run", F.floor(F.col("log_offset") / F.lit(self.OFFSETS_PER_TASK)))
+            .repartition(*run)
+            .dropDuplicates([*run, "log_offset"])
+            .sortWithinPartitions(*run, "log_offset")
+        )
         (
-            # Runs of neighbouring offsets share a task and are written in order.
-            new.repartition("topic_partition", F.floor(F.col("log_offset") / F.lit(self.OFFSETS_PER_TASK)))
-            .sortWithinPartitions("topic_partition", "log_offset")
-            .withColumn("offset_bucket", self._bucket(F.col("log_offset")))
+            protocol.classify(new, self.missing)
+            .drop("offset_run", "is_row")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -288,14 +298,10 @@ class MessageIngest:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         buckets = self._stage(batch, batch_id)
-        new = self._staged_read(self._bucket_paths(buckets, batch_id)).select(*MESSAGE_SCHEMA.fieldNames())
-        # Decoding checks run once per message; summaries and rejects share them.
-        classified = protocol.classify(new, self.missing).persist()
-        try:
-            self._write_batch(loads.load_parts(classified, classified=True), "load_parts", batch_id)
-            self._write_batch(protocol.rejects(classified, classified=True), "rejects", batch_id)
-        finally:
-            classified.unpersist()
+        new = self._staged_read(self._bucket_paths(buckets, batch_id))
+        classified = protocol.classify(new, self.missing)
+        self._write_batch(loads.load_parts(classified, classified=True), "load_parts", batch_id)
+        self._write_batch(protocol.rejects(classified, classified=True), "rejects", batch_id)
 
         # Load status has one row per load; it is reused below, so keep it in memory.
         before = self.status(upto=batch_id - 1).where(F.col("applied")).select(*loads.LOAD_KEYS)
@@ -337,23 +343,21 @@ class MessageIngest:
 
     def _store_loads(self, unstored: DataFrame, status: DataFrame, batch_id: int) -> None:
         """Write the valid rows of loads that no earlier batch has stored, and record where they are."""
+        unstored = unstored.persist()
         spans = status.join(unstored, loads.LOAD_KEYS, "left_semi")
         buckets = spans.select(
             "topic_partition",
             F.explode(F.sequence(self._bucket(F.col("min_offset")), self._bucket(F.col("max_offset")))).alias("bucket"),
         ).distinct().collect()
         paths = self._bucket_paths([(r.topic_partition, r.bucket) for r in buckets])
-        candidates = self._staged_read(paths).where(self._load_ranges(unstored))
-        staged = candidates.select(*MESSAGE_SCHEMA.fieldNames()).join(unstored, loads.LOAD_KEYS, "left_semi").persist()
-        try:
-            for table in TABLE_SCHEMAS:
-                rows = protocol.decoded_table_rows(staged, table, loads.LOAD_KEYS, self.missing)
-                if table == "stats":
-                    # Day-ordered files let model runs skip row groups outside their windows.
-                    rows = rows.withColumn("obs_date", parse_date(F.col("date"))).sortWithinPartitions("obs_date")
-                self._write_rows(rows.select(*self._stored_schema(table).fieldNames()), f"tables/{table}", batch_id)
-        finally:
-            staged.unpersist()
+        candidates = protocol.classify(self._staged_read(paths).where(self._load_ranges(unstored)), self.missing)
+        staged = candidates.join(F.broadcast(unstored), loads.LOAD_KEYS, "left_semi")
+        for table in TABLE_SCHEMAS:
+            rows = protocol.decoded_table_rows(staged, table, loads.LOAD_KEYS, self.missing, classified=True)
+            if table == "stats":
+                # Day-ordered files let model runs skip row groups outside their windows.
+                rows = rows.withColumn("obs_date", parse_date(F.col("date"))).sortWithinPartitions("obs_date")
+            self._write_rows(rows.select(*self._stored_schema(table).fieldNames()), f"tables/{table}", batch_id)
         written = self.spark.read.schema(self._stored_schema("stats")).parquet(
             self._path("tables", "stats", f"stored_in={batch_id}")
         )
@@ -361,6 +365,7 @@ class MessageIngest:
             "stored_in", F.lit(batch_id).cast("bigint")
         )
         self._write_batch(record, "stored_loads", batch_id)
+        unstored.unpersist()
 
     def _retrain(self, status: DataFrame, newly: DataFrame, batch_id: int) -> None:
         """Fit the runs of the compute loads among ``newly``, after all rows are stored.

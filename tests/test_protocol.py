@@ -4,6 +4,7 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from regioncast.functions import literals
 from regioncast.operators import cleaning, population
@@ -215,3 +216,31 @@ def test_stored_rows_are_checked_once_and_typed_like_decoded_ones(spark):
         assert rows._jdf.queryExecution().optimizedPlan().toString().count(literals.row_pattern(AGE_SCHEMA, missing)) == 1
         decoded = literals.decode_columns(messages, "msg_value", AGE_SCHEMA, ["load_id"], missing).where("valid").drop("valid")
         assert sorted(rows.collect(), key=str) == sorted(decoded.collect(), key=str)
+
+
+# Made-up fields: texts with the marks of lists, of comma-separated values and of missing values, and numbers of every form.
+ODD_TEXTS = ["''", "' a , b '", '"it\'s"', '\'say "no"\'', "'it\\'s'", "'a\\nb'", "'a\nb'", "'a\r\nb'", "'None'", "'NaN'", "'#1'", "'\t'",
+             "'\\\\'", "'[1, 2]'", "'\\x41\\u00e9'", '""', "'null'", "' é '", "None", "'\u0000b'", "'-'"]
+ODD_NUMBERS = ["+5", "-0", "007", "None", "9223372036854775807", "-9223372036854775808", "9223372036854775808", "1.5"]
+ODD_DOUBLES = ["1.", ".5", "-1e-3", "1E400", "NaN", "-Infinity", "Infinity", "None", "12", "+0.1", "-0.0"]
+
+
+@pytest.mark.parametrize("missing", [False, True])
+def test_plain_rows_decode_like_all_others(spark, missing):
+    schema = StructType([StructField("t", StringType()), StructField("n", LongType()), StructField("long", DoubleType())])
+    rows = [(t, "1", "1") for t in ODD_TEXTS] + [("'a'", n, "1") for n in ODD_NUMBERS] + [("'a'", "1", d) for d in ODD_DOUBLES]
+    values = [(form.format(*row),) for row in rows for form in ("[{}, {}, {}]", "[ {} ,{}\t,  {} ]", "[{},\n{},{}]")]
+    messages = spark.createDataFrame(values, "v string")
+    want = literals.decode_columns(messages, "v", schema, ["v"], missing).where("valid").drop("valid")
+    got = literals.valid_rows(messages, "v", schema, ["v"], missing)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert got.count() > 90
+
+
+def test_checked_messages_are_not_checked_again(spark):
+    messages = spark.createDataFrame(
+        [("age", "['a', 1, 2]", True), ("age", "[]", False)], "msg_key string, msg_value string, valid boolean"
+    )
+    rows = protocol.decoded_table_rows(messages, "age", classified=True)
+    assert literals.row_pattern(AGE_SCHEMA) not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.count() == 1
