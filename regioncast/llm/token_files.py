@@ -18,6 +18,7 @@ Spark writes all of them, so a lost executor's blocks are written again.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -44,6 +45,7 @@ REMEMBERED = 700_000
 # letter or digit without the rest.  Words with other characters are left whole, as normalisation may join these.
 PLAIN = "^[!-~À-ÿ]+$"
 SPECIAL = "<|"
+LETTERS = re.compile("[0-9a-zÀ-ÖØ-öø-ÿ]+")
 MARKS_LAST = r"([0-9a-zÀ-ÖØ-öø-ÿ])[!-/:-@\[-`{-~]+$"
 
 BLOCK_FIELDS = (
@@ -64,40 +66,76 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        mark = self.tokenizer.encode("!", add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
+
+    def parts(self, parts: pa.Array) -> list[bytes]:
+        """The ids of each of these distinct parts of words, as 32-bit numbers."""
+        parts = parts.to_pylist()
+        ids = list(map(self.known.get, parts))
+        new = [i for i, found in enumerate(ids) if found is None]
+        if len(self.known) + len(new) > REMEMBERED:
+            # Parts in use stay, frequent ones among them.
+            self.known = {part: found for part, found in zip(parts, ids) if found is not None}
+        self.learn([parts[i] for i in new])
+        for i in new:
+            ids[i] = self.known[parts[i]]
+        return ids
 
-    def words(self, words: pa.Array) -> list[bytes]:
-        """The ids of each word, as 32-bit numbers."""
+    def learn(self, parts: list[str]) -> None:
+        """Remember the ids of new parts; those of letters and digits are encoded a hundred at a time, with a mark after each."""
+        plain = [part for part in parts if LETTERS.fullmatch(part)]
+        others = [part for part in parts if not LETTERS.fullmatch(part)]
+        for at in range(0, len(plain), 100):
+            some = plain[at : at + 100]
+            found = self.tokenizer.encode_batch_fast([" ! ".join(some) + " !"], add_special_tokens=False)[0]
+            ids = np.array(found.ids, dtype="<u4")
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) == len(some):
+                packed, ends = ids.tobytes(), (4 * ends).tolist()
+                self.known.update(zip(some, [packed[a:b] for a, b in zip([0, *[end + 4 for end in ends]], ends)]))
+            else:  # a vocabulary in which the mark is not an id of its own
+                others += some
+        for at in range(0, len(others), 1000):
+            some = others[at : at + 1000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = array("I", found.ids).tobytes()
+
+    def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and how many each word has."""
         plain = pc.and_not(pc.match_substring_regex(words, PLAIN), pc.match_substring(words, SPECIAL))
         words = pc.if_else(plain, pc.ascii_lower(words), words)
         stems = pc.if_else(plain, pc.replace_substring_regex(words, MARKS_LAST, r"\1"), words)
-        cut = np.flatnonzero(pc.not_equal(stems, words).to_numpy(zero_copy_only=False))
-        stems = stems.to_pylist()
-        marks = [word[len(stems[i]) :] for i, word in zip(cut.tolist(), words.take(pa.array(cut)).to_pylist())]
-        needed = {*stems, *marks}
-        if len(self.known) + len(needed) > REMEMBERED:
-            self.known.clear()
-        new = list(needed.difference(self.known))
-        for at in range(0, len(new), 1000):
-            some = new[at : at + 1000]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = array("I", found.ids).tobytes()
-        ids = list(map(self.known.__getitem__, stems))
-        for i, mark in zip(cut.tolist(), marks):
-            ids[i] += self.known[mark]
-        return ids
+        # Marks are ASCII, so they have as many characters as bytes.
+        n_marks = pc.subtract(pc.binary_length(words), pc.binary_length(stems)).to_numpy(zero_copy_only=False)
+        cut = np.flatnonzero(n_marks)
+        marks = [word[-n:] for word, n in zip(words.take(pa.array(cut)).to_pylist(), n_marks[cut].tolist())]
+        coded = pa.concat_arrays([stems, pa.array(marks, stems.type)]).dictionary_encode()
+        which = coded.indices.to_numpy(zero_copy_only=False)
+        ids = self.parts(coded.dictionary)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = joined(np.frombuffer(b"".join(ids), "<u4"), sizes, np.insert(which[: len(words)], cut + 1, which[len(words) :]))
+        sizes_of_words = sizes[which[: len(words)]]
+        sizes_of_words[cut] += sizes[which[len(words) :]]
+        return flat, sizes_of_words
 
     def texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the offsets of the texts."""
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = split.flatten().dictionary_encode()
-        ids = self.words(coded.dictionary) + [np.array([end_id], dtype="<u4").tobytes()]
-        sizes = np.array([len(x) // 4 for x in ids])
-        flat, firsts = np.frombuffer(b"".join(ids), dtype="<u4"), np.cumsum(sizes) - sizes
+        flat, sizes = self.words(coded.dictionary)
+        flat, sizes = np.append(flat, np.uint32(end_id)), np.append(sizes, 1)
         ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
-        which = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), ends, len(ids) - 1)
+        which = np.insert(coded.indices.to_numpy(zero_copy_only=False), ends, len(sizes) - 1)
         stops = np.cumsum(sizes[which])
-        at = np.repeat(firsts[which] - stops + sizes[which], sizes[which]) + np.arange(stops[-1])
-        return flat[at], np.concatenate([[0], stops[ends + np.arange(len(ends))]])
+        return joined(flat, sizes, which), np.concatenate([[0], stops[ends + np.arange(len(ends))]])
+
+
+def joined(flat: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """The runs numbered ``which``, one after the other; ``flat`` holds all runs, which have these ``sizes``."""
+    firsts, wanted = np.cumsum(sizes) - sizes, sizes[which]
+    stops = np.cumsum(wanted)
+    return flat[np.repeat(firsts[which] - stops + wanted, wanted) + np.arange(wanted.sum())]
 
 
 @lru_cache(maxsize=1)

@@ -41,6 +41,17 @@ def test_words_have_the_ids_that_they_have_in_a_text():
         assert ids[a:b].tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids + [1], text
 
 
+def test_words_in_use_stay_remembered(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        own = token_files.WordTokenizer(file.read())
+    monkeypatch.setattr(token_files, "REMEMBERED", 4)
+    first, _ = own.texts(pa.array(["one two, three"]), 1)
+    remembered = own.known["one"]
+    again, _ = own.texts(pa.array(["one two, three", "four five"]), 1)
+    assert own.known["one"] is remembered and len(own.known) == 6
+    assert again[: len(first)].tolist() == first.tolist()
+
+
 def test_one_id_and_unknown_ids():
     coder = RangeCoder(np.array([0, 7]))
     assert coder.decode(coder.encode(np.ones(9, int))).tolist() == [1] * 9
